@@ -230,7 +230,7 @@ def record_schema_drift(responses: DataFrame) -> DataFrame:
     one ('extra'), over every record object of decodable status-200 responses."""
     decoded = drop_copies(responses).select(ok_data().alias("_data"))
     elements = decoded.where(F.col("_data").isNotNull()).select(F.explode("_data").alias("_e"))
-    keys = F.map_keys(F.from_json(F.col("_e"), T.MapType(T.StringType(), T.StringType())))
+    keys = F.json_object_keys(F.col("_e"))
     known = F.array(*[F.lit(m) for m in RECORD_MEMBERS])
     per_record = elements.where(F.col("_e").startswith("{")).select(
         F.array_except(known, keys).alias("_missing"),
