@@ -23,16 +23,18 @@ from furrow.llm.components import connected_components
 from furrow.llm.storage import materialize
 
 MIN_COSINE = 0.9
-CODEWORDS = 4096  # per half; the number of filters is its square
-FILTERS_PASSED = 32  # by a vector on average
+CODES = 4  # with a rotation and codewords of their own
+CODEWORDS = 4096  # per half; the number of filters of a code is its square
+FILTERS_PASSED = 12  # of a code by a random vector, on average
+LEAST_PASSED = 8  # of a code by any vector: its closest ones, where fewer pass
 # Vectors of one filter are compared in blocks of this many, each pair of blocks by its own task.
 BLOCK = 2048
 
 
-@lru_cache(maxsize=4)
-def _code(dim: int, codewords: int, passed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+@lru_cache(maxsize=4 * CODES)
+def _code(dim: int, no: int, codewords: int, passed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Rotation, codewords of both halves and the score from which a filter is passed."""
-    rng = np.random.default_rng(dim)
+    rng = np.random.default_rng((dim, no))
     turn = np.linalg.qr(rng.standard_normal((dim, dim)))[0]
     halves = []
     for width in (dim - dim // 2, dim // 2):
@@ -55,19 +57,20 @@ def _half_scores(turned: np.ndarray, halves: list[np.ndarray]) -> tuple[np.ndarr
     return turned[:, :cut] @ halves[0].T, right @ halves[1].T
 
 
-def passed_filters(vectors: np.ndarray, codewords: int = CODEWORDS, passed: int = FILTERS_PASSED) -> list[np.ndarray]:
-    """Sorted numbers of the filters that each row passes; of its closest one if it passes none."""
-    dim = vectors.shape[1]
-    turn, first, second, least = _code(dim, codewords, passed)
-    turned = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ turn
-    a, b = _half_scores(turned, [first, second])
-    out = []
-    for x, y in zip(a, b, strict=True):
-        limit = min(least, x.max() + y.max())
-        i, j = np.flatnonzero(x >= limit - y.max()), np.flatnonzero(y >= limit - x.max())
-        p, q = np.nonzero(x[i][:, None] + y[j][None, :] >= limit)
-        out.append(np.sort(i[p] * codewords + j[q]))
-    return out
+def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
+    """Sorted numbers of the filters that each row passes."""
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    out: list[list[np.ndarray]] = [[] for _ in vectors]
+    for no in range(CODES):
+        turn, first, second, least = _code(vectors.shape[1], no, CODEWORDS, FILTERS_PASSED)
+        for found, x, y in zip(out, *_half_scores(vectors @ turn, [first, second]), strict=True):
+            # The best LEAST_PASSED sums use no codeword beyond the best LEAST_PASSED of a half.
+            top = [np.partition(z, -LEAST_PASSED)[-LEAST_PASSED:] for z in (x, y)]
+            limit = min(least, np.partition(np.add.outer(*top).ravel(), -LEAST_PASSED)[-LEAST_PASSED])
+            i, j = np.flatnonzero(x >= limit - y.max()), np.flatnonzero(y >= limit - x.max())
+            p, q = np.nonzero(x[i][:, None] + y[j][None, :] >= limit)
+            found.append((no * CODEWORDS + i[p]) * CODEWORDS + j[q])
+    return [np.sort(np.concatenate(found)) for found in out]
 
 
 @pandas_udf(ArrayType(LongType()))
@@ -149,8 +152,8 @@ def near_vectors(vectors: DataFrame, vec_id: str, embedding: str, min_cosine: fl
 
     Vectors link when their cosine, in double precision, is at least `min_cosine`. `n_links` counts
     the other rows linked directly; `component_id` is the smallest id reachable by links; `kept` says
-    that it is the row's own. Filters find nearly all pairs (a few in a thousand at the threshold are
-    missed, none far above it) and never report a wrong one.
+    that it is the row's own. Filters find nearly all pairs (about one in two hundred is missed at
+    the threshold, hardly any above it) and never report a wrong one.
 
     Vectors that are NULL, zero, or hold NULL or non-finite components, or differ in length, link
     with nothing. Equal vectors are compared once and count as often as they occur. Rows with a NULL

@@ -111,7 +111,7 @@ def draw_shards(slots: list[int], shard_slots: int, seed: int) -> np.ndarray:
             room -= int(drawn.sum())
         rows.append(row)
         left = left - row
-    return np.array(rows, np.int64).reshape(-1, len(slots))
+    return np.array(rows, np.int64).reshape(len(rows), len(slots))
 
 
 def permuted(index: Column, n: Column, seed: Column) -> Column:

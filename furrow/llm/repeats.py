@@ -228,6 +228,6 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH
     """
     octets = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), octets.alias("octets"))
-    spans = repeated_spans(plain, length).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
+    spans = repeated_spans(plain, length).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
     here = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash"))
-    return docs.join(spans, here, "left").withColumn("repeats", _cut(octets, F.col("spans"))).select(*docs.columns, "repeats")
+    return docs.join(spans, here, "left").select(*(docs[c] for c in docs.columns), _cut(octets, F.col("_spans")).alias("repeats"))

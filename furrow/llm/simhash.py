@@ -77,7 +77,7 @@ def _forest(members: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         while len(front) and len(left):
             near = np.zeros(len(left), bool)
             for at in range(0, len(front), 256):
-                far = np.bitwise_count(front[at : at + 256, None] ^ left[None, :])
+                far = np.bitwise_count((front[at : at + 256, None] ^ left[None, :]).view(np.uint64))
                 near |= (far <= radius).any(axis=0)
             front, left = left[near], left[~near]
             nodes.append(front)
