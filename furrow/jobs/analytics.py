@@ -216,7 +216,7 @@ def landing_integrity_checks(spark: SparkSession, tables_dir: str, fail: bool =
     which is how a load gates its publication.
     """
     t = FeedTables(spark, tables_dir)
-    report = landing.integrity_report(t.landing(), cleaning.excluded_key_list(t.exclusions()), DEFAULT_PROFILE)
+    report = landing.integrity_report(t.landing(), t.exclusions(), DEFAULT_PROFILE)
     return landing.assert_integrity(report) if fail else report
 
 

@@ -10,8 +10,9 @@ The cleaning rules, in the order a row meets them:
    number becomes NULL and the row stays;
 5. `doc_id` becomes `id`, and the columns are published lower case in the landing order.
 
-Every step is a filter or a projection, so the whole clean is one narrow stage over the scan:
-no shuffle, filters pushed to Parquet, only the needed columns read.
+The whole clean is one narrow stage over the scan:
+no shuffle (the exclusion list is joined, and broadcast while it is small), filters pushed to
+Parquet, only the needed columns read.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from furrow.functions import (
     to_float32,
     to_int32,
 )
-from furrow.operators.joins import flag_in, keep_not_in, small_values
+from furrow.operators.joins import keep_not_in, with_membership
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
 from furrow.schema import DOC_ID, LANDING_COLUMNS, PARTITION_KEY
 
@@ -45,16 +46,9 @@ FATES = (
 )
 
 
-def excluded_key_list(exclusions: DataFrame | Sequence[str] | None) -> list[str]:
-    """The excluded keys as a list: from a table (bounded, checked) or as given."""
-    if exclusions is None:
-        return sorted(set(DEFAULT_PROFILE.excluded_keys))
-    if isinstance(exclusions, DataFrame):
-        keys = small_values(exclusions, "commodity_key")
-        if keys is None:
-            raise ValueError("exclusion list too long to apply as a literal filter")
-        return keys
-    return sorted(set(exclusions))
+def listed_exclusions(exclusions: DataFrame | Sequence[str] | None) -> DataFrame | Sequence[str]:
+    """The exclusion list as given, or the profile's."""
+    return DEFAULT_PROFILE.excluded_keys if exclusions is None else exclusions
 
 
 def drop_placeholders(staged: DataFrame) -> DataFrame:
@@ -64,9 +58,7 @@ def drop_placeholders(staged: DataFrame) -> DataFrame:
 
 def drop_excluded(staged: DataFrame, exclusions: DataFrame | Sequence[str] | None) -> DataFrame:
     """Rows whose commodity key is set and not excluded."""
-    if exclusions is None:
-        exclusions = DEFAULT_PROFILE.excluded_keys
-    return keep_not_in(staged, PARTITION_KEY, exclusions, "commodity_key")
+    return keep_not_in(staged, PARTITION_KEY, listed_exclusions(exclusions), "commodity_key")
 
 
 def measured() -> Column:
@@ -126,12 +118,13 @@ def national_since(
     return typed_landing(kept.where(national_filter(profile)), thousands=thousands)
 
 
-def fate(excluded_keys: Sequence[str], profile: FeedProfile = DEFAULT_PROFILE) -> Column:
-    """The first rule that removes a staged row from the national output, or 'kept'."""
+def fate(excluded: Column, profile: FeedProfile = DEFAULT_PROFILE) -> Column:
+    """The first rule that removes a staged row from the national output, or 'kept'. `excluded`
+    says whether the row's key is on the exclusion list."""
     year = to_int32("year")
     return (
         F.when(is_placeholder(), "placeholder")
-        .when(F.col(PARTITION_KEY).isNull() | flag_in(PARTITION_KEY, excluded_keys), "excluded")
+        .when(F.col(PARTITION_KEY).isNull() | excluded, "excluded")
         .when(
             F.col("state_alpha").isNull() | (F.col("state_alpha") != F.lit(profile.state)),
             "not_national",
@@ -151,7 +144,8 @@ def row_fate(
     profile: FeedProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """`doc_id` and the fate of every staged row."""
-    return staged.select(DOC_ID, fate(excluded_key_list(exclusions), profile).alias("fate"))
+    flagged = with_membership(staged, F.col(PARTITION_KEY), listed_exclusions(exclusions), "_excluded", "commodity_key")
+    return flagged.select(DOC_ID, fate(F.col("_excluded"), profile).alias("fate"))
 
 
 def cleaning_funnel(
@@ -160,9 +154,9 @@ def cleaning_funnel(
     profile: FeedProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Row counts per commodity key and fate: the control totals of one run."""
-    keys = excluded_key_list(exclusions)
+    flagged = with_membership(staged, F.col(PARTITION_KEY), listed_exclusions(exclusions), "_excluded", "commodity_key")
     return (
-        staged.select(PARTITION_KEY, fate(keys, profile).alias("fate"))
+        flagged.select(PARTITION_KEY, fate(F.col("_excluded"), profile).alias("fate"))
         .groupBy(PARTITION_KEY, "fate")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

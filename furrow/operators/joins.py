@@ -1,4 +1,8 @@
-"""Joins against lists whose size is checked before they are broadcast."""
+"""Membership in lists of values, applied as joins.
+
+A list held in a table is joined whatever its length; Spark broadcasts it when it is small enough.
+A list given as Python values is part of the caller's settings and becomes a literal filter.
+"""
 
 from __future__ import annotations
 
@@ -7,65 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lists up to this many values become literals in the filter (and so partition filters).
-LITERAL_LIMIT = 10_000
-# Right sides up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_values(df: DataFrame, column: str, limit: int = LITERAL_LIMIT) -> list | None:
-    """The distinct non-NULL values of `column` when there are at most `limit`, else None.
-
-    Only `limit + 1` values ever reach the driver, whatever the size of `df`.
-    """
-    rows = (
-        df.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
 
+def _listed(values: DataFrame, column: str | None) -> DataFrame:
+    name = column or values.columns[0]
+    return values.where(F.col(name).isNotNull()).select(F.col(name).alias("_listed")).distinct()
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` with a broadcast hint when it has at most `max_rows` rows, otherwise unchanged.
 
-    The count runs first, so use this on small derived tables (a list of keys, an aggregate),
-    not on a scan whose recomputation is costly.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def keep_not_in(
-    df: DataFrame,
-    column: str | Column,
-    values: DataFrame | Sequence[str],
-    values_column: str | None = None,
-) -> DataFrame:
-    """Rows whose `column` is non-NULL and not among `values` (an exact, case-sensitive match).
-
-    A short list becomes `NOT IN (...)`, which the scan can use to skip partitions and row
-    groups. A long list is applied as a left anti join.
-    """
-    col = F.col(column) if isinstance(column, str) else column
+def keep_not_in(df: DataFrame, column: str, values: DataFrame | Sequence[str], values_column: str | None = None) -> DataFrame:
+    """Rows whose `column` is non-NULL and not among `values` (an exact, case-sensitive match)."""
     if isinstance(values, DataFrame):
-        vc = values_column or values.columns[0]
-        literal = small_values(values, vc)
-        if literal is None:
-            right = values.where(F.col(vc).isNotNull()).select(F.col(vc).alias("_not_in")).distinct()
-            return (
-                df.where(col.isNotNull())
-                .join(broadcast_if_small(right), col == F.col("_not_in"), "left_anti")
-            )
-        values = literal
-    return df.where(col.isNotNull() & ~col.isin(list(values)))
+        return df.where(F.col(column).isNotNull()).join(_listed(values, values_column), F.col(column) == F.col("_listed"), "left_anti")
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
 
 
-def flag_in(column: str | Column, values: Sequence[str]) -> Column:
-    """True when `column` equals one of `values` exactly; NULL stays false."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(col.isin(list(values)), F.lit(False))
+def with_membership(df: DataFrame, column: Column, values: DataFrame | Sequence[str], flag: str, values_column: str | None = None) -> DataFrame:
+    """All rows of `df` with a boolean `flag`: whether `column` equals one of `values` (NULL: false)."""
+    if isinstance(values, DataFrame):
+        joined = df.join(_listed(values, values_column), column == F.col("_listed"), "left")
+        return joined.withColumn(flag, F.col("_listed").isNotNull()).drop("_listed")
+    return df.withColumn(flag, F.coalesce(column.isin(list(values)), F.lit(False)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions import commodity_key
 from furrow.functions.records import content_digest
-from furrow.operators.joins import flag_in
+from furrow.operators.joins import with_membership
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
 from furrow.schema import LANDING_COLUMNS
 
@@ -26,7 +26,7 @@ class LandingIntegrityError(RuntimeError):
 
 def integrity_report(
     landing: DataFrame,
-    excluded_keys: Sequence[str],
+    exclusions: DataFrame | Sequence[str],
     profile: FeedProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """One row per check with the number of landing rows breaking it (all checks listed).
@@ -34,7 +34,8 @@ def integrity_report(
     Six checks are one pass of conditional counts; the repeated-id check counts ids, then
     sums the counts of ids seen more than once.
     """
-    row_checks = landing.agg(
+    flagged = with_membership(landing, commodity_key("commodity_desc"), exclusions, "_excluded", "commodity_key")
+    row_checks = flagged.agg(
         F.count(F.when(F.col("id").isNull(), True)).alias("id_null"),
         F.count(
             F.when(F.col("state_alpha").isNull() | (F.col("state_alpha") != profile.state), True)
@@ -42,7 +43,7 @@ def integrity_report(
         F.count(
             F.when(F.col("year").isNull() | (F.col("year") < profile.start_year), True)
         ).alias("before_2015"),
-        F.count(F.when(flag_in(commodity_key("commodity_desc"), excluded_keys), True)).alias("excluded_commodity"),
+        F.count(F.when(F.col("_excluded"), True)).alias("excluded_commodity"),
         F.count(F.when(F.isnan("value"), True)).alias("value_nan"),
         F.count(F.when(F.col("cv_percentage") < 0, True)).alias("cv_negative"),
     )

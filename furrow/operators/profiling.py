@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions import commodity_key, flag_code, is_blank, is_placeholder
 from furrow.functions.records import content_digest
-from furrow.operators.cleaning import MEASURE_FIELDS, excluded_key_list
-from furrow.operators.joins import broadcast_if_small, flag_in
+from furrow.operators.cleaning import MEASURE_FIELDS, listed_exclusions
+from furrow.operators.joins import with_membership
 from furrow.schema import DOC_ID, OBSERVATION_FIELDS, PARTITION_KEY
 
 
@@ -111,11 +111,11 @@ def list_partitions(staged: DataFrame) -> DataFrame:
 
 def exclusion_impact(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Per excluded key: how often it is listed, and the staged rows and names it removes."""
-    keys = excluded_key_list(exclusions)
     listed = exclusions.groupBy("commodity_key").agg(F.count(F.lit(1)).cast("int").alias("list_entries"))
     # Distinct names per key in two partial-aggregated steps instead of one COUNT(DISTINCT).
     hit = (
-        staged.where(F.col(PARTITION_KEY).isin(keys) & ~is_placeholder())
+        staged.where(~is_placeholder())
+        .join(listed.select(F.col("commodity_key").alias("_listed")), F.col(PARTITION_KEY) == F.col("_listed"), "left_semi")
         .groupBy(PARTITION_KEY, "commodity_desc")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(F.col(PARTITION_KEY).alias("_key"))
@@ -156,19 +156,19 @@ def duplicate_record_groups(staged: DataFrame) -> DataFrame:
 def commodity_key_map(names: Sequence[DataFrame], exclusions: DataFrame | Sequence[str] | None) -> DataFrame:
     """Every distinct commodity name with its key, whether the key is excluded, and how many
     names share that key. `names` are frames with a `commodity_desc` column."""
-    keys = excluded_key_list(exclusions)
     distinct = None
     for df in names:
         part = df.where(F.col("commodity_desc").isNotNull()).select("commodity_desc").distinct()
         distinct = part if distinct is None else distinct.unionByName(part)
     mapped = distinct.distinct().select("commodity_desc", commodity_key("commodity_desc").alias("commodity_key"))
+    mapped = with_membership(mapped, F.col("commodity_key"), listed_exclusions(exclusions), "excluded", "commodity_key")
     sharing = mapped.groupBy(F.col("commodity_key").alias("_key")).agg(
         F.count(F.lit(1)).cast("int").alias("names_sharing_key")
     )
     return mapped.join(sharing, mapped["commodity_key"] == sharing["_key"], "inner").select(
         "commodity_desc",
         "commodity_key",
-        flag_in("commodity_key", keys).alias("excluded"),
+        "excluded",
         "names_sharing_key",
     )
 
@@ -216,9 +216,8 @@ def drop_oversize_slices(staged: DataFrame, max_rows: int = 50_000) -> DataFrame
         .where(F.col("_n") >= max_rows)
         .select(*[F.col(k).alias(f"_big_{k}") for k in key])
     )
-    # At most rows / max_rows slices can be oversize; the list is broadcast after a count.
     cond = None
     for k in key:
         term = F.col(k) == F.col(f"_big_{k}")
         cond = term if cond is None else cond & term
-    return staged.join(broadcast_if_small(big), cond, "left_anti")
+    return staged.join(big, cond, "left_anti")

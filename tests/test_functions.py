@@ -105,7 +105,7 @@ def test_cleaning_cases(spark):
         "j": (-3.0, None, 2020, 501),
         "k": (16777216.0, None, 2020, None),
     }
-    fates = {r["doc_id"]: r["fate"] for r in df.select("doc_id", fate(["CROPTOTALS"]).alias("fate")).collect()}
+    fates = {r["doc_id"]: r["fate"] for r in df.select("doc_id", fate(F.coalesce(F.col("commodity_key") == "CROPTOTALS", F.lit(False))).alias("fate")).collect()}
     assert fates["n"] == "placeholder" and fates["l"] == "excluded" and fates["m"] == "excluded"
     assert fates["b"] == "flagged_value" and fates["d"] == "flagged_cv" and fates["f"] == "null_value"
     assert fates["a"] == "kept"
