@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import cleaning, ids, landing, profiling, series, slices
+from furrow.operators import cleaning, ids, landing, loads, profiling, series, slices
 from furrow.profile import DEFAULT_PROFILE
 from furrow.schema import STAGED_COLUMNS
 from furrow.sources import responses as resp
@@ -226,3 +226,33 @@ def landing_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = cleaning.national_since(t.staged(), t.exclusions(), DEFAULT_PROFILE)
     return landing.snapshot_diff(t.landing(), new)
 
+
+
+# Around a load: counts before it, completeness and rejects after it
+
+
+def slice_size_precheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which planned slices to fetch, judged by their counts before any record is requested."""
+    t = FeedTables(spark, tables_dir)
+    return loads.precheck(slices.slice_grid(t.domains(), DEFAULT_PROFILE.start_year), t.counts())
+
+
+def slice_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices whose response holds fewer (or more) records than were counted before it."""
+    t = FeedTables(spark, tables_dir)
+    return loads.completeness(t.responses(), t.counts())
+
+
+def rejected_slice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which loads each slice was rejected, and why."""
+    return loads.rejection_history(FeedTables(spark, tables_dir).reject_reports())
+
+
+def staging_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the staged rows per commodity key and slice, to spot hot keys before a load."""
+    return loads.staging_skew(FeedTables(spark, tables_dir).staged())
+
+
+def annual_commodity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area, production and yield per commodity and year, as one analysis table."""
+    return loads.annual_panel(FeedTables(spark, tables_dir).landing())

@@ -14,6 +14,7 @@ a doubling delay, up to a fixed number of attempts.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -29,6 +30,7 @@ Transport = Callable[[dict[str, str]], tuple[int | None, str | None]]
 
 FETCH_SCHEMA = T.StructType(
     [
+        T.StructField("response_id", T.LongType(), True),
         T.StructField("commodity_desc", T.StringType(), True),
         T.StructField("year", T.IntegerType(), True),
         T.StructField("state_alpha", T.StringType(), True),
@@ -68,8 +70,12 @@ def http_transport(base_url: str, key: str, timeout: float) -> Transport:
                 return reply.status, reply.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except TimeoutError:
             return None, None
+        except OSError as err:  # URLError is one, and wraps what went wrong
+            if isinstance(getattr(err, "reason", None), TimeoutError):
+                return None, None
+            raise ConnectionError(str(err)) from err
 
     return send
 
@@ -82,8 +88,12 @@ def fetch_with_retries(
     out = []
     delay = policy.first_delay
     for attempt in range(1, policy.max_attempts + 1):
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        status, body = transport(params)
+        fetched_at = dt.datetime.now(dt.timezone.utc)
+        try:
+            status, body = transport(params)
+        except ConnectionError:  # not reachable at all: trying again at once is no use
+            out.append((attempt, None, None, fetched_at))
+            break
         out.append((attempt, status, body, fetched_at))
         if status is not None and status not in RETRY_STATUSES:
             if status == 200 and policy.pause:
@@ -111,14 +121,14 @@ def fetch_slices(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         for batch in batches:
-            rows = []
-            for name, year in zip(batch["commodity_desc"], batch["year"]):
+            for name, year in zip(batch["commodity_desc"], batch["year"], strict=True):
                 params = {"state_alpha": state, "commodity_desc": name, "year": str(int(year))}
+                # Each slice is passed on before the next is fetched: bodies can be large.
                 for attempt, status, body, fetched_at in fetch_with_retries(transport, params, policy):
-                    rows.append((name, int(year), state, attempt, status, body, fetched_at))
-            yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames()).astype(
-                {"year": "int32", "attempt": "int32", "status": "Int32"}
-            )
+                    own = f"{name}\n{year}\n{state}\n{attempt}\n{fetched_at.isoformat()}".encode()
+                    response_id = int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "big") >> 1
+                    row = (response_id, name, int(year), state, attempt, status, body, fetched_at)
+                    yield pd.DataFrame([row], columns=FETCH_SCHEMA.fieldNames()).astype({"year": "int32", "attempt": "int32", "status": "Int32"})
 
     return (
         grid.select("commodity_desc", "year")

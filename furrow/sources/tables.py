@@ -69,6 +69,10 @@ def read_exclusions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXCLUSION_SCHEMA).parquet(path)
 
 
+COUNT_SCHEMA = "count_id long, commodity_desc string, year int, state_alpha string, attempt int, status int, body string, counted_at timestamp"
+REJECT_SCHEMA = "load_id long, reported_at timestamp, commodity_desc string, year int, reason string, n_attempts long, last_status int"
+
+
 class FeedTables:
     """The feed's tables in one folder (`<name>.parquet` each), read with fixed schemas."""
 
@@ -93,3 +97,11 @@ class FeedTables:
 
     def exclusions(self) -> DataFrame:
         return read_exclusions(self.spark, self.path("commodity_exclusions"))
+
+    def counts(self) -> DataFrame:
+        """Saved replies of the count endpoint, one row per attempt."""
+        return self.spark.read.schema(COUNT_SCHEMA).parquet(self.path("count_responses"))
+
+    def reject_reports(self) -> DataFrame:
+        """Rejected slices of successive loads."""
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.path("reject_reports"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "staged_observations", "feed_responses", "landing_observations",
+    "staged_observations", "feed_responses", "count_responses", "reject_reports", "landing_observations",
     "param_domains", "commodity_exclusions",
 )
 
