@@ -9,7 +9,7 @@ and a slice's responses are never gathered and sorted in one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,16 @@ from pyspark.sql import types as T
 from furrow.functions import commodity_key, short_digest, strip_blanks
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
 from furrow.schema import DOC_ID, PARTITION_KEY, RECORD_MEMBERS, SLICE_KEY, STAGED_COLUMNS
-from furrow.sources.responses import all_objects, drop_copies, ok_data, parse_record, record_fields
+from furrow.sources.responses import (
+    all_objects,
+    data_array,
+    drop_copies,
+    ok_data,
+    parse_record,
+    record_fields,
+    record_members,
+)
+from furrow.sources.tables import ROW_FILE, ROW_INDEX
 
 # Why a slice is not loaded.
 REJECT_FAILED = "failed"            # no status-200 response
@@ -64,30 +73,60 @@ def slice_counts(responses: DataFrame) -> DataFrame:
     return accepted_responses(responses).select(*SLICE_KEY, F.col("n_records").alias("n_rows"))
 
 
-def slice_rejects(responses: DataFrame, profile: FeedProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Slices of the profile's scope that ingestion rejects, with reason, attempts and last status."""
-    scoped = national_scope(responses, profile)
-    light = scoped.select(
-        "commodity_desc", "year", "response_id", "fetched_at", "status",
-        F.size(ok_data()).alias("_n"),  # NULL unless status 200 with a decodable body
-    )
+def judge_slices(scoped: DataFrame, profile: FeedProfile, usable: Callable[[Column], Column]) -> DataFrame:
+    """Per slice: why it is rejected (`reason`, NULL when it is accepted), its attempts and last
+    status, and the identity of its latest usable response (`_best`).
+
+    `usable` says of a decoded data array whether a load may use it. Only the number of records
+    and the narrow columns are shuffled, never a body.
+    """
+    narrow = ["commodity_desc", "year", "response_id", "fetched_at", "status"]
+    row_ref = [c for c in (ROW_FILE, ROW_INDEX) if c in scoped.columns]
+    # The array is a column of its own first, so that each body is parsed once.
+    decoded = scoped.select(*narrow, *row_ref, ok_data().alias("_data"))
+    light = decoded.select(*narrow, *row_ref, F.when(usable(F.col("_data")), F.size("_data")).alias("_n"))
     per_slice = light.groupBy("commodity_desc", "year").agg(
         F.count_distinct("response_id").alias("n_attempts"),
         F.max(F.col("status") == 200).alias("_has_ok"),
         _latest(F.lit(True), F.col("status").alias("status"))["status"].alias("last_status"),
-        _latest(F.col("_n").isNotNull(), F.col("_n").alias("n"))["n"].alias("_n_accepted"),
+        _latest(F.col("_n").isNotNull(), F.col("_n"), *[F.col(c) for c in row_ref]).alias("_best"),
     )
     reason = (
         F.when(~F.coalesce(F.col("_has_ok"), F.lit(False)), REJECT_FAILED)
-        .when(F.col("_n_accepted").isNull(), REJECT_UNDECODABLE)
-        .when(F.col("_n_accepted") >= profile.max_rows, REJECT_OVERSIZE)
+        .when(F.col("_best").isNull(), REJECT_UNDECODABLE)
+        .when(F.col("_best._n") >= profile.max_rows, REJECT_OVERSIZE)
     )
-    return (
-        per_slice.select("commodity_desc", "year", reason.alias("reason"), "n_attempts", "last_status")
-        .where(F.col("reason").isNotNull())
+    return per_slice.select(
+        "commodity_desc", "year", reason.alias("reason"), "n_attempts", "last_status", "_best"
     )
 
 
+def slice_rejects(responses: DataFrame, profile: FeedProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Slices of the profile's scope that ingestion rejects, with reason, attempts and last status."""
+    judged = judge_slices(national_scope(responses, profile), profile, Column.isNotNull)
+    return judged.where(F.col("reason").isNotNull()).drop("_best")
+
+
+def chosen_responses(scoped: DataFrame, judged: DataFrame) -> DataFrame:
+    """The row of `scoped` that each accepted slice of `judged` uses, once per slice.
+
+    Rows with a file position are matched by it. Others are matched by slice, fetch time and id, and
+    copies among them are dropped.
+    """
+    by_position = ROW_FILE in scoped.columns
+    own = ["commodity_desc", "year"]
+    chosen = [ROW_FILE, ROW_INDEX] if by_position else ["response_id", "fetched_at"]
+    wanted = judged.where(F.col("reason").isNull()).select(
+        *[F.col(c).alias(f"_want_{c}") for c in own],
+        *[F.col("_best")[c].alias(f"_want_{c}") for c in chosen],
+    )
+    same = F.lit(True)
+    for c in [*own, *chosen]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_want_{c}"))
+    rows = scoped.join(wanted, same, "left_semi")
+    return rows if by_position else rows.dropDuplicates([*own, *chosen])
+
+
 def ingest_records(
     responses: DataFrame,
     profile: FeedProfile = DEFAULT_PROFILE,
@@ -101,50 +140,21 @@ def ingest_records(
     becomes one staged row; `doc_id` is derived from `batch`, the response and the record's
     position, so the same input and batch give the same ids on every run.
 
-    The body is parsed once. The choice keeps only the winning response's array per slice
-    and is a partial aggregation, so map tasks shuffle at most one body per slice.
+    The choice needs only ids, times and record counts; the bodies of the chosen responses are
+    then picked out with a semi join.
     """
     scoped = national_scope(responses, profile)
-    parsed = scoped.select(
-        "commodity_desc", "year", "response_id", "fetched_at", "status", ok_data().alias("_data")
-    )
-    usable = F.col("_data").isNotNull() & all_objects(F.col("_data"))
-    # Only max-style aggregates here, so each task pre-aggregates to one array per slice.
-    per_slice = parsed.groupBy("commodity_desc", "year").agg(
-        F.max(F.col("status") == 200).alias("_has_ok"),
-        _latest(F.lit(True), F.col("status").alias("status"))["status"].alias("last_status"),
-        _latest(usable, F.col("_data").alias("data")).alias("_best"),
-    )
-    reason = (
-        F.when(~F.coalesce(F.col("_has_ok"), F.lit(False)), REJECT_FAILED)
-        .when(F.col("_best").isNull(), REJECT_UNDECODABLE)
-        .when(F.size("_best.data") >= profile.max_rows, REJECT_OVERSIZE)
-    )
-    judged = per_slice.select("commodity_desc", "year", "last_status", reason.alias("reason"), "_best")
-    # Attempt counts come from the narrow columns, without touching the bodies.
-    attempts = (
-        scoped.select("commodity_desc", "year", "response_id")
-        .groupBy("commodity_desc", "year")
-        .agg(F.count_distinct("response_id").alias("n_attempts"))
-    )
-    rejects = (
-        judged.where(F.col("reason").isNotNull())
-        .select("commodity_desc", "year", "reason", "last_status")
-        .join(attempts, ["commodity_desc", "year"], "left")
-        .select("commodity_desc", "year", "reason", "n_attempts", "last_status")
-    )
-    accepted = judged.where(F.col("reason").isNull()).select(
-        "commodity_desc",
-        F.col("_best.response_id").alias("response_id"),
-        F.posexplode("_best.data").alias("record_index", "_element"),
+    judged = judge_slices(scoped, profile, all_objects)
+    elements = chosen_responses(scoped.where(F.col("status") == 200), judged).select(
+        "commodity_desc", "response_id", F.posexplode(data_array()).alias("record_index", "_element")
     )
-    parsed_records = accepted.select(
+    parsed_records = elements.select(
         short_digest(F.lit(batch), F.col("response_id"), F.col("record_index")).alias(DOC_ID),
         parse_record(F.col("_element")).alias("_record"),
         commodity_key(F.col("commodity_desc")).alias(PARTITION_KEY),
     )
     staged = parsed_records.select(DOC_ID, *record_fields("_record"), PARTITION_KEY)
-    return staged.select(*STAGED_COLUMNS), rejects
+    return staged.select(*STAGED_COLUMNS), judged.where(F.col("reason").isNotNull()).drop("_best")
 
 
 def fetch_retry_summary(responses: DataFrame) -> DataFrame:
@@ -229,12 +239,12 @@ def record_schema_drift(responses: DataFrame) -> DataFrame:
     """Per member name: records lacking a known member ('missing') or carrying an unknown
     one ('extra'), over every record object of decodable status-200 responses."""
     decoded = drop_copies(responses).select(ok_data().alias("_data"))
-    elements = decoded.where(F.col("_data").isNotNull()).select(F.explode("_data").alias("_e"))
-    keys = F.json_object_keys(F.col("_e"))
+    elements = decoded.select(F.explode("_data").alias("_e"))
+    records = elements.select(F.map_keys(record_members(F.col("_e"))).alias("_names"))
     known = F.array(*[F.lit(m) for m in RECORD_MEMBERS])
-    per_record = elements.where(F.col("_e").startswith("{")).select(
-        F.array_except(known, keys).alias("_missing"),
-        F.array_except(keys, known).alias("_extra"),
+    per_record = records.where(F.col("_names").isNotNull()).select(
+        F.array_except(known, F.col("_names")).alias("_missing"),
+        F.array_except(F.col("_names"), known).alias("_extra"),
     )
     findings = per_record.select(
         F.explode(

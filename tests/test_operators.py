@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from furrow.operators.ids import assign_row_ids
 from furrow.operators.ranking import SortKey, rank_within
 from furrow.operators.slices import ingest_records, slice_grid
+from furrow.plans.refresh import full_refresh
 from furrow.schema import RESPONSE_SCHEMA, STAGED_SCHEMA
 from furrow.session import run_folder
 from furrow.sinks.landing import EmptySnapshotError, publish_snapshot, read_published, snapshots
 from furrow.sources.live import FetchPolicy, fetch_with_retries
+from furrow.sources.responses import unnest_envelope
+from furrow.sources.tables import read_responses
 from furrow.profile import FeedProfile
 
 
@@ -77,6 +80,45 @@ def test_ingest_accepts_latest_decodable_and_rejects_with_reasons(spark):
     assert reasons == {"HAY & HAYLAGE": ("failed", 1), "RICE": ("undecodable", 1), "OATS": ("oversize", 1)}
 
 
+def test_ingest_takes_copied_responses_once_and_skips_mixed_arrays(spark):
+    # Invented responses; the latest OATS body holds a text that looks like a record.
+    good = json.dumps({"data": [{"Value": 12345678.9}, {"Value": "(D)"}]})
+    rows = [response(1, "OATS", 2020, 200, good, 1)] * 2
+    rows += [response(2, "OATS", 2020, 200, json.dumps({"data": [{"Value": 1}, '{"Value": 2}']}), 5)]
+    path = f"{run_folder(spark, 'copies-test')}/responses"
+    spark.createDataFrame(rows, RESPONSE_SCHEMA).repartition(3).write.parquet(path)
+    for with_row_ref in (False, True):
+        staged, rejects = ingest_records(read_responses(spark, path, with_row_ref))
+        assert sorted(r["value_text"] for r in staged.collect()) == ["(D)", "12345678.9"]
+        assert rejects.count() == 0
+
+
+def test_unnesting_keeps_numbers_and_takes_objects_only(spark):
+    body = '{"data": ["{\\"Value\\": 1}", {"Value": 12345678.9, "year": 2020, "CV (%)": null}, 3, null, {}]}'
+    df = spark.createDataFrame([response(1, "OATS", 2020, 200, body, 1)], RESPONSE_SCHEMA)
+    got = unnest_envelope(df).select("record_index", "value_text", "year", "cv_percent_text").collect()
+    assert sorted(map(tuple, got)) == [(1, "12345678.9", "2020", None), (4, None, None, None)]
+
+
+def test_refresh_starts_over_for_a_new_run_and_resumes_the_same_one(spark):
+    # Invented records of two loads.
+    def load(value):
+        record = {"Value": value, "CV (%)": "1.0", "commodity_desc": "OATS", "year": 2020}
+        body = json.dumps({"data": [record]})
+        return spark.createDataFrame([response(1, "OATS", 2020, 200, body, 1)], RESPONSE_SCHEMA)
+
+    folder = run_folder(spark, "refresh-test")
+
+    def refresh(value, run_id, **options):
+        table = full_refresh(spark, load(value), [], f"{folder}/state", f"{folder}/landing", run_id=run_id, **options)
+        return [r["value"] for r in table.collect()]
+
+    assert refresh("1", "monday") == [1.0]
+    assert refresh("2", "tuesday", until="stage") == [1.0]
+    assert refresh("3", "tuesday") == [2.0]  # staged already: goes on with what this run staged
+    assert refresh("3", "wednesday") == [3.0]
+
+
 def test_slice_grid_pairs_names_with_years_from_start(spark):
     rows = [("commodity_desc", json.dumps({"commodity_desc": ["A", "B", "A"]}), None),
             ("year", json.dumps({"year": ["2014", "2015", " 2026 ", "x", "2015"]}), None)]
