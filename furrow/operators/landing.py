@@ -110,3 +110,15 @@ def upsert_by_id(old: DataFrame, new: DataFrame) -> DataFrame:
     new_ids = new.select(F.col("id").alias("_new_id"))
     kept_old = old.join(new_ids, F.col("id") == F.col("_new_id"), "left_anti")
     return new.select(*LANDING_COLUMNS).unionByName(kept_old.select(*LANDING_COLUMNS))
+
+
+def replace_slices(old: DataFrame, new: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Every new row, plus every old row that neither belongs to a slice of `fetched`
+    (commodity_desc, year) nor shares its id with a new row.
+
+    A fetched slice without new rows loses its old ones. Old rows without a commodity or year belong
+    to no slice. Idempotent, as `upsert_by_id` is.
+    """
+    slices = fetched.select(F.col("commodity_desc").alias("_of_commodity"), F.col("year").alias("_of_year"))
+    same_slice = (F.col("commodity_desc") == F.col("_of_commodity")) & (F.col("year") == F.col("_of_year"))
+    return upsert_by_id(old.join(slices, same_slice, "left_anti"), new)
