@@ -112,6 +112,7 @@ class ShardIndex:
         run = words * (len(self.ids) // BLOCK_DOCS + 1) + self.docs // BLOCK_DOCS
         self.block_starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, np.int64)
         self.block_max = np.maximum.reduceat(self.impacts, self.block_starts) if len(run) else np.zeros(0)
+        self.block_sizes = np.diff(self.block_starts, append=len(run))
         self.block_of = self.docs[self.block_starts] // BLOCK_DOCS
         self.word_blocks = np.searchsorted(self.block_starts, self.starts)
         self.doc_ids = np.array(self.ids, np.int64)
@@ -122,10 +123,9 @@ class ShardIndex:
         terms = [(t, x) for t, x in terms if self.starts[t + 1] > self.starts[t]]
         if not terms:
             return self.doc_ids[:0], np.zeros(0)
-        bounds = np.zeros(len(self.ids) // BLOCK_DOCS + 1)
-        for t, x in terms:
-            lo, hi = self.word_blocks[t], self.word_blocks[t + 1]
-            bounds[self.block_of[lo:hi]] += x * self.block_max[lo:hi]
+        blocks = np.concatenate([np.arange(self.word_blocks[t], self.word_blocks[t + 1]) for t, _ in terms])
+        weight = np.repeat([x for _, x in terms], [self.word_blocks[t + 1] - self.word_blocks[t] for t, _ in terms])
+        bounds = np.bincount(self.block_of[blocks], weight * self.block_max[blocks], len(self.ids) // BLOCK_DOCS + 1)
         order = np.argsort(-bounds, kind="stable")
         order = order[bounds[order] > 0]
         docs, scores, worst, at, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 4
@@ -133,12 +133,11 @@ class ShardIndex:
             open_ = np.zeros(len(bounds), bool)
             open_[order[at : at + step]] = True
             at, step = at + step, step * 4
-            total = np.zeros(len(self.ids))
-            for t, x in terms:
-                lo, hi = self.starts[t], self.starts[t + 1]
-                d = self.docs[lo:hi]
-                here = open_[d // BLOCK_DOCS]
-                total[d[here]] += x * self.impacts[lo:hi][here]
+            # Only postings of open blocks are read.
+            here = open_[self.block_of[blocks]]
+            first, sizes = self.block_starts[blocks[here]], self.block_sizes[blocks[here]]
+            postings = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            total = np.bincount(self.docs[postings], np.repeat(weight[here], sizes) * self.impacts[postings], len(self.ids))
             new = np.flatnonzero(total)
             docs, scores = np.concatenate((docs, new)), np.concatenate((scores, total[new]))
             best = np.lexsort((self.doc_ids[docs], -scores))[:k]
