@@ -1,10 +1,9 @@
-"""Exact top-k BM25 search with block-max pruning, per shard of the documents.
+"""Exact top-k BM25 search with whole texts as queries, per shard of the documents.
 
-Every shard holds an inverted index whose postings are grouped into blocks of documents, each with
-the largest contribution a term makes in it. The sum of a query's block maxima bounds every score in
-the block: blocks are scored from the most promising one down, and those whose bound lies below the
-k-th best score so far are skipped. Word statistics come from all documents, so scores agree between
-shards and their best lists merge exactly.
+A query asks for every distinct word of its text, so nearly every document holds some of them. All
+documents of a shard are scored: the words that most of them hold as one matrix product for many
+queries at once, the others from their postings. Word statistics come from all documents, so scores
+agree between shards and their best lists merge exactly.
 """
 
 from __future__ import annotations
@@ -24,8 +23,9 @@ from furrow.llm.storage import materialize
 
 K1, B = 1.2, 0.75
 TOP_K = 10
-QUERY_WORDS = 16
-SHARD_DOCS, QUERY_BLOCK, BLOCK_DOCS = 32_768, 16_384, 64
+SHARD_DOCS, QUERY_BLOCK = 32_768, 16_384
+# Words whose impacts are held for every document of a shard, and queries scored at once.
+DENSE_WORDS, SCORED_QUERIES = 512, 128
 _WORD = re.compile(r"\w+")
 _FLUSH_WORDS = 500_000
 
@@ -68,119 +68,138 @@ def statistics(docs: DataFrame) -> tuple[DataFrame, Statistics]:
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for query_id, text in zip(rows["query_id"], rows["text"], strict=True):
-            counts = Counter(words_of(text))
-            if counts:
-                yield pd.DataFrame({"query_id": query_id, "word": list(counts), "n": list(counts.values())})
+            words = set(words_of(text))
+            if words:
+                yield pd.DataFrame({"query_id": query_id, "word": list(words)})
 
 
-def telling_words(queries: DataFrame, frequencies: DataFrame, stats: Statistics, limit: int) -> DataFrame:
-    """The `limit` words of each text that weigh most (count times rarity): `query_id`, `words`,
-    `weights`. The whole text is read. Rows whose id is NULL or whose text has no words ask nothing."""
+def weighted_words(queries: DataFrame, frequencies: DataFrame, stats: Statistics) -> DataFrame:
+    """All distinct words of each text with their rarity: `query_id`, `words`, `weights`. Rows whose
+    id is NULL or whose text has no words ask nothing."""
     idf = F.log(1 + (stats.n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    listed = queries.where("query_id is not null").mapInPandas(_distinct_words, "query_id long, word string, n long")
-    rated = listed.groupBy("query_id", "word").agg(F.max("n").alias("n")).join(frequencies, "word").withColumn("weight", idf)
-    order = Window.partitionBy("query_id").orderBy((F.col("n") * F.col("weight")).desc(), "word")
-    best = rated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
-    return best.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("w")).select("query_id", F.col("w.word").alias("words"), F.col("w.weight").alias("weights"))
+    listed = queries.where("query_id is not null").mapInPandas(_distinct_words, "query_id long, word string").distinct()
+    rated = listed.join(frequencies, "word").groupBy("query_id").agg(F.collect_list(F.struct("word", idf.alias("weight"))).alias("w"))
+    return rated.select("query_id", F.col("w.word").alias("words"), F.col("w.weight").alias("weights"))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class ShardIndex:
     """Postings of the given words over the documents of one shard."""
 
-    def __init__(self, vocabulary: set[str], mean_length: float):
-        self.numbers = {w: i for i, w in enumerate(sorted(vocabulary))}
-        self.mean_length, self.ids, self.parts = mean_length, [], []
+    def __init__(self, numbers: dict[str, int], mean_length: float):
+        self.numbers, self.mean_length, self.ids, self.parts = numbers, mean_length, [], []
 
     def add(self, ids: list[int], texts: list[str | None]) -> None:
-        words, docs, impacts = [], [], []
-        for doc_id, text in zip(ids, texts, strict=True):
+        words, counts, sizes, long = [], [], [], []
+        for text in texts:
             found = words_of(text)
-            long = K1 * (1 - B + B * len(found) / self.mean_length)
-            for w, n in Counter(w for w in found if w in self.numbers).items():
-                words.append(self.numbers[w])
-                docs.append(len(self.ids))
-                impacts.append(n * (K1 + 1) / (n + long))
-            self.ids.append(doc_id)
-        self.parts.append((np.array(words, np.int64), np.array(docs, np.int64), np.array(impacts, np.float64)))
+            own = Counter(found)
+            words.extend([self.numbers.get(w, -1) for w in own])
+            counts.extend(own.values())
+            sizes.append(len(own))
+            long.append(K1 * (1 - B + B * len(found) / self.mean_length))
+        words, n = np.array(words, np.int32), np.array(counts, np.float64)
+        docs = np.repeat(np.arange(len(self.ids), len(self.ids) + len(sizes), dtype=np.int32), sizes)
+        impacts = n * (K1 + 1) / (n + np.repeat(long, sizes))
+        order = np.lexsort((words, docs))
+        order = order[words[order] >= 0]
+        self.parts.append((words[order], docs[order], impacts[order]))
+        self.ids += ids
 
     def close(self) -> None:
-        words, self.docs, self.impacts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
-        order = np.lexsort((self.docs, words))
-        words, self.docs, self.impacts = words[order], self.docs[order], self.impacts[order]
-        self.starts = np.searchsorted(words, np.arange(len(self.numbers) + 1))
-        # Blocks: runs of postings of one word whose documents share docs // BLOCK_DOCS.
-        run = words * (len(self.ids) // BLOCK_DOCS + 1) + self.docs // BLOCK_DOCS
-        self.block_starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, np.int64)
-        self.block_max = np.maximum.reduceat(self.impacts, self.block_starts) if len(run) else np.zeros(0)
-        self.block_sizes = np.diff(self.block_starts, append=len(run))
-        self.block_of = self.docs[self.block_starts] // BLOCK_DOCS
-        self.word_blocks = np.searchsorted(self.block_starts, self.starts)
-        self.doc_ids = np.array(self.ids, np.int64)
-
-    def top(self, words: list[str], weights: list[float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents; equal scores go by id."""
-        terms = [(self.numbers[w], x) for w, x in zip(words, weights, strict=True)]
-        terms = [(t, x) for t, x in terms if self.starts[t + 1] > self.starts[t]]
-        if not terms:
-            return self.doc_ids[:0], np.zeros(0)
-        blocks = np.concatenate([np.arange(self.word_blocks[t], self.word_blocks[t + 1]) for t, _ in terms])
-        weight = np.repeat([x for _, x in terms], [self.word_blocks[t + 1] - self.word_blocks[t] for t, _ in terms])
-        bounds = np.bincount(self.block_of[blocks], weight * self.block_max[blocks], len(self.ids) // BLOCK_DOCS + 1)
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        docs, scores, worst, at, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 4
-        while at < len(order) and bounds[order[at]] >= worst - 1e-9:
-            open_ = np.zeros(len(bounds), bool)
-            open_[order[at : at + step]] = True
-            at, step = at + step, step * 4
-            # Only postings of open blocks are read.
-            here = open_[self.block_of[blocks]]
-            first, sizes = self.block_starts[blocks[here]], self.block_sizes[blocks[here]]
-            postings = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            total = np.bincount(self.docs[postings], np.repeat(weight[here], sizes) * self.impacts[postings], len(self.ids))
-            new = np.flatnonzero(total)
-            docs, scores = np.concatenate((docs, new)), np.concatenate((scores, total[new]))
-            best = np.lexsort((self.doc_ids[docs], -scores))[:k]
-            docs, scores = docs[best], scores[best]
-            worst = scores[-1] if len(scores) == k else 0.0
-        return self.doc_ids[docs], scores
+        """Sort the postings by word too, and lay out those of the most common words as a matrix."""
+        self.words, docs, self.impacts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+        self.parts, self.doc_ids = [], np.array(self.ids, np.int64)
+        self.doc_starts = np.searchsorted(docs, np.arange(len(self.ids) + 1))
+        held = np.bincount(self.words, minlength=len(self.numbers))
+        common = np.argsort(-held, kind="stable")[:DENSE_WORDS]
+        self.row = np.full(len(self.numbers), -1)
+        self.row[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(self.ids)))
+        row = self.row[self.words]
+        self.dense[row[row >= 0], docs[row >= 0]] = self.impacts[row >= 0]
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(self.words[rare], kind="stable")]
+        self.rare_docs, self.rare_impacts = docs[rare], self.impacts[rare]
+        self.rare_starts = np.searchsorted(self.words[rare], np.arange(len(self.numbers) + 1))
+
+    def scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The score of every document (columns) for every query (rows), each given by the numbers
+        and the weights of its words."""
+        scores, dense = np.zeros((len(queries), len(self.ids))), np.zeros((len(queries), len(self.dense)))
+        for i, (words, weights) in enumerate(queries):
+            row = self.row[words]
+            dense[i, row[row >= 0]] = weights[row >= 0]
+            words, weights = words[row < 0], weights[row < 0]
+            sizes = self.rare_starts[words + 1] - self.rare_starts[words]
+            at = _ranges(self.rare_starts[words], sizes)
+            scores[i] = np.bincount(self.rare_docs[at], np.repeat(weights, sizes) * self.rare_impacts[at], len(self.ids))
+        scores += dense @ self.dense
+        return scores
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the k best documents for each query; equal scores go by id."""
+        weight = np.zeros(len(self.numbers))
+        for (words, weights), scores in zip(queries, self.scores(queries), strict=True):
+            least = np.partition(scores, -k)[-k] - 1e-9 if k < len(scores) else 0.0
+            docs = np.flatnonzero((scores >= least) & (scores > 0))
+            # Added up word by word in the same order everywhere, so that equal documents of any shard tie.
+            sizes = self.doc_starts[docs + 1] - self.doc_starts[docs]
+            at = _ranges(self.doc_starts[docs], sizes)
+            weight[words] = weights
+            exact = np.bincount(np.repeat(np.arange(len(docs)), sizes), weight[self.words[at]] * self.impacts[at], len(docs))
+            weight[words] = 0
+            best = np.lexsort((self.doc_ids[docs], -exact))[:k]
+            yield self.doc_ids[docs[best]], exact[best]
 
 
 def _search_shards(mean_length: float, k: int):
     """Over partitions sorted by (shard, query block), with the queries of each before its texts."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, queries, index = None, [], None
+        key, queries, numbers, index = None, [], {}, None
 
         def answer() -> Iterator[pd.DataFrame]:
             if index is None or not queries:
                 return
             index.close()
-            for query_id, words, weights in queries:
-                ids, scores = index.top(words, weights, k)
-                if len(ids):
-                    yield pd.DataFrame({"query_id": query_id, "doc_id": ids, "score": scores})
+            for i in range(0, len(queries), SCORED_QUERIES):
+                part = queries[i : i + SCORED_QUERIES]
+                found = list(index.top([(place[words], weights) for _, words, weights in part], k))
+                yield pd.DataFrame({
+                    "query_id": np.repeat([q[0] for q in part], [len(ids) for ids, _ in found]),
+                    "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
+                })
 
         for rows in batches:
             for own, part in rows.groupby(["shard", "query_block"], sort=False):
                 if own != key:
                     yield from answer()
-                    key, queries, index = own, [], None
+                    key, queries, numbers, index = own, [], {}, None
                 asked = part["words"].notna()
-                queries += list(part.loc[asked, ["query_id", "words", "weights"]].itertuples(index=False, name=None))
+                for query_id, words, weights in part.loc[asked, ["query_id", "words", "weights"]].itertuples(index=False, name=None):
+                    queries.append((int(query_id), np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32), np.array(weights)))
                 texts = part.loc[~asked]
-                if len(texts):
-                    index = index or ShardIndex({w for _, words, _ in queries for w in words}, mean_length)
+                if len(texts) and queries:
+                    if index is None:
+                        # Words are numbered in alphabetical order, so that it is the same in every shard.
+                        ordered = {w: i for i, w in enumerate(sorted(numbers))}
+                        place = np.array([ordered[w] for w in numbers], np.int32)
+                        index = ShardIndex(ordered, mean_length)
                     index.add(texts["doc_id"].tolist(), texts["text"].tolist())
         yield from answer()
 
     return search
 
 
-def search(docs: DataFrame, queries: DataFrame, doc_id: str, text: str, query_id: str, query_text: str, k: int = TOP_K, query_words: int = QUERY_WORDS) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, doc_id: str, text: str, query_id: str, query_text: str, k: int = TOP_K) -> DataFrame:
     """The `k` best documents for every query: `query_id`, `rank`, `doc_id`, `score`.
 
-    A query asks for its `query_words` most telling words. Documents that hold none of them are not
+    A query asks for all distinct words of its text. Documents that hold none of them are not
     listed, so a query can have fewer than `k` rows. Equal scores go by id. NULL texts are empty.
     Rows whose id is NULL are not listed, but count in the word statistics; repeated ids are listed as often as they occur. Other columns
     are not read.
@@ -190,7 +209,7 @@ def search(docs: DataFrame, queries: DataFrame, doc_id: str, text: str, query_id
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     frequencies, stats = statistics(texts)
-    asked = telling_words(queries.select(F.col(query_id).cast("long").alias("query_id"), F.col(query_text).alias("text")), frequencies, stats, query_words)
+    asked = weighted_words(queries.select(F.col(query_id).cast("long").alias("query_id"), F.col(query_text).alias("text")), frequencies, stats)
     asked = materialize(asked, "queries")
     n_shards, n_blocks = -(-stats.n_docs // SHARD_DOCS) or 1, -(-asked.count() // QUERY_BLOCK) or 1
     number = lambda n: F.sequence(F.lit(0), F.lit(n - 1))

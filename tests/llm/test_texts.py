@@ -154,6 +154,7 @@ def test_license_notices_and_phrases(spark):
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 70)
     monkeypatch.setattr(search, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(search, "DENSE_WORDS", 20)
     rng = random.Random(9)
     vocabulary = [f"w{int(rng.paretovariate(0.6))}" for _ in range(3000)]
     rows = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(120)))) for i in range(300)] + [(300, None), (301, "")]
@@ -165,8 +166,7 @@ def test_search_equals_scoring_every_document(spark, monkeypatch):
     idf = {w: np.log(1 + (len(rows) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
     mean = sum(sum(c.values()) for c in counts.values()) / len(rows)
     for query in range(0, 301, 20):
-        words = sorted(counts[query], key=lambda w: (-counts[query][w] * idf[w], w))[:16]
-        scores = {i: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in words if c[w]) for i, c in counts.items()}
+        scores = {i: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[query] if c[w]) for i, c in counts.items()}
         best = sorted((-s, i) for i, s in scores.items() if s > 0)[:7]
         own = sorted((r["rank"], r.doc_id, r.score) for r in got if r.query_id == query)
         assert [x[2] for x in own] == pytest.approx([-s for s, _ in best])
