@@ -3,10 +3,15 @@
 Everything here is built-in column functions and Spark's FP-growth. URLs that a rule of the list
 judges are the labelled examples: FP-growth finds token combinations that go with blocked ones, and
 rules that are frequent and confident enough judge the URLs on which the list is silent.
+
+Where the list can only block, every word goes with blocked URLs, whatever it means. Blocked URLs are
+therefore examples only on hosts for which the list has an allow rule too, and the words of the list's
+own rules are left out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,6 +23,8 @@ from furrow.llm.storage import materialize
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.9
+# How many standard errors a rule's confidence must lie above what chance gives.
+STANDARD_ERRORS = 3.0
 _BLOCKED = "=blocked"
 
 
@@ -37,11 +44,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def on_host(rule: Rule, host: Column) -> Column:
+    return (host == rule.host) | host.endswith("." + rule.host)
+
+
 def judged_by(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """`rule` (host and path) and `verdict` of the longest rule that fits, else NULL."""
 
     def fits(r: Rule) -> Column:
-        return ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
+        return on_host(r, host) & path.startswith(r.path)
 
     best = F.lit(None).cast("struct<rule: string, verdict: string>")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
@@ -55,20 +66,44 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w.rlike(r"\p{L}")))
 
 
+def may_be_allowed(rules: Sequence[Rule], host: Column) -> Column:
+    """True for hosts on which some rule of the list allows pages."""
+    found = F.lit(False)
+    for r in rules:
+        if r.verdict == "allow":
+            found = found | on_host(r, host)
+    return found
+
+
+def named_tokens(rules: Sequence[Rule]) -> list[str]:
+    """The words of the list's own hosts and paths, as `url_tokens` has them."""
+    return sorted({w for r in rules for w in re.split(r"[\W_]+", f"{r.host}/{r.path}".lower()) if w})
+
+
+def lower_bound(share: Column, n: Column) -> Column:
+    """The smallest true share (Wilson score) that fits `share` of `n` examples."""
+    z = STANDARD_ERRORS
+    return (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
 def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that go with blocked URLs, from `tokens` and `blocked`.
 
     Columns: `tokens`, `confidence`, `support`, `anchor` (the token by which the rule is looked up).
+    The lower bound of a rule's confidence must exceed one half and the share of blocked URLs, so that
+    a few chance hits make no rule.
     A combination that contains a shorter rule says nothing new and is left out. At most
     1 / `min_support` combinations of each kind are frequent, so the table stays small at any size.
     """
     spark = labelled.sparkSession
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED))).otherwise(F.col("tokens")).alias("items")).where(F.size("items") > 0)
-    if baskets.isEmpty():
+    n, n_blocked = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", _BLOCKED))).first()
+    if not n:
         return spark.createDataFrame([], "tokens array<string>, confidence double, support double, anchor string")
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    sure = lower_bound(F.col("confidence"), F.col("support") * n / F.col("confidence"))
     rules = materialize(
-        found.where(F.array_contains("consequent", _BLOCKED)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules"
+        found.where(F.array_contains("consequent", _BLOCKED) & (sure > max(0.5, n_blocked / n))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules"
     )
     short = rules.select(F.col("tokens").alias("inner"))
     extended = rules.select("tokens", F.explode("tokens").alias("token")).join(short.select("inner", F.explode("inner").alias("token")), "token")
@@ -90,7 +125,10 @@ def filter_urls(
     host, path = F.col("host"), F.col("path")
     parsed = pages.select(F.col(page_id).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = materialize(parsed.withColumn("by", judged_by(rules, host, path)).withColumn("tokens", url_tokens(host, path)), "url-judged")
-    mined = mine_block_rules(judged.where("by is not null").select("tokens", (F.col("by.verdict") == "block").alias("blocked")), min_support, min_confidence)
+    blocked = F.col("by.verdict") == "block"
+    examples = judged.where(F.col("by").isNotNull() & (~blocked | may_be_allowed(rules, host)))
+    telling = F.array_except("tokens", F.array(*map(F.lit, named_tokens(rules))).cast("array<string>"))
+    mined = mine_block_rules(examples.select(telling.alias("tokens"), blocked.alias("blocked")), min_support, min_confidence)
     index = F.broadcast(mined.select("anchor", F.col("tokens").alias("needed"), "confidence"))
     open_sets = judged.where("by is null").select("tokens").distinct()
     matched = (

@@ -72,3 +72,13 @@ def test_rules_are_mined_from_judged_urls(spark):
     out = {r.page_id: r for r in urls.filter_urls(pages, jobs.URL_RULES, min_support=0.05).collect()}
     assert (out[60].verdict, out[60].mined_rule, out[61].verdict, out[61].mined_rule) == ("block", "casino1", "allow", None)
     assert Counter(r.verdict for r in out.values()) == {"block": 31, "allow": 31}
+
+
+def test_pages_outside_the_blocked_folder_of_a_host_stay_allowed(spark):
+    listed = [f"http://{w}.example.com/{folder}/{i}" for w in ("garden", "m.tools") for folder in ("de", "en") for i in range(40)]
+    listed += [f"http://rare{i // 3}.example.net/fr/{i}" for i in range(60)] + [f"http://news.example.net/en/{i}" for i in range(60)]
+    listed += [f"http://rare{i}.example.com/en/" for i in range(20)] + ["http://ththan.example.com/en/7944"]
+    listed += [f"http://casino.example.net/fr/{i}" for i in range(30)] + ["http://casino.example.com/en/"]
+    pages = spark.createDataFrame(list(enumerate(listed)), "page_id long, url string")
+    out = {listed[r.page_id]: r.verdict for r in urls.filter_urls(pages, jobs.URL_RULES).collect()}
+    assert {u for u, verdict in out.items() if ".com/en/" in u and verdict == "block"} == {"http://casino.example.com/en/"}
