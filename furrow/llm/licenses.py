@@ -1,8 +1,9 @@
 """License notices in texts, found with a positional index of rare license words.
 
-Each template notice is indexed by its words that are rarest in the corpus. A text that holds such
-a word suggests where the whole notice would start; the other rare words vote for the same start, and
-the notice counts when enough of its words stand where they should and its key phrase is there.
+Each template notice is indexed by its words that are rarest in the corpus, as many as it takes that
+no text can lack them all and still hold enough of the notice. A text that holds such a word suggests
+where the whole notice would start, and the notice counts when enough of its words stand where they
+should and its key phrase is there.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql.functions import pandas_udf
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-# Words by which each template is looked up, how far its words may shift, and the share that must fit.
-RARE_WORDS, SHIFT, MIN_SHARE = 3, 2, 0.6
+# How far the words of a template may shift, and the share that must fit.
+SHIFT, MIN_SHARE = 2, 0.6
 
 # Phrases that are labels by themselves, wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -72,19 +73,26 @@ class NoticeIndex:
                 df = texts_with.get(w, 0)
                 self.weight[w] = math.log(1 + (n_texts - df + 0.5) / (df + 0.5))
         for no, (_, notice, _) in enumerate(self.notices):
-            rare = sorted(set(notice), key=lambda w: (-self.weight[w], w))[:RARE_WORDS]
-            for at, w in enumerate(notice):
-                if w in rare:
-                    self.postings[w].append((no, at))
+            # A text without any of these words has less than MIN_SHARE of the notice.
+            spare = (1 - MIN_SHARE) * sum(self.weight[w] for w in notice) + 1e-9
+            for w in sorted(set(notice), key=lambda w: (-self.weight[w], w)):
+                if spare < 0:
+                    break
+                spare -= self.weight[w] * notice.count(w)
+                self.postings[w] += [(no, at) for at, own in enumerate(notice) if own == w]
 
     def scan(self, words: list[str], seen: set[str]) -> tuple[set[str], float]:
         """Labels of the notices in `words`, and the largest share of a notice that was found."""
         hits = seen & self.postings.keys()
         if not hits:
             return set(), 0.0
-        votes = Counter((no, i - at) for i, w in enumerate(words) if w in hits for no, at in self.postings[w])
+        open_ = {no for no, (_, _, key) in enumerate(self.notices) if seen.issuperset(key)}
+        if not open_:
+            return set(), 0.0
+        found = {(no, i - at) for i, w in enumerate(words) if w in hits for no, at in self.postings[w] if no in open_}
         labels, best = set(), 0.0
-        for no, start in votes:
+        # The word itself may have shifted.
+        for no, start in {(no, start + by) for no, start in found for by in range(-SHIFT, SHIFT + 1)}:
             label, notice, key = self.notices[no]
             near = words[max(0, start - SHIFT) : max(0, start + len(notice) + SHIFT)]
             if not places(near, key, set(near)):

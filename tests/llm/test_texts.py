@@ -151,6 +151,15 @@ def test_license_notices_and_phrases(spark):
     assert all(0 <= r.score <= 1 for r in out)
 
 
+def test_shortened_notice_is_found_without_its_rarest_words():
+    text = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    words = licenses.words_of(text)
+    for n in (1, 50):
+        labels, share = licenses.NoticeIndex(dict.fromkeys(words, n), 10_000).scan(words, set(words))
+        assert labels == {"mit"}
+        assert 0.6 < share < 0.8
+
+
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 70)
     monkeypatch.setattr(search, "QUERY_BLOCK", 5)
