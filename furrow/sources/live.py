@@ -7,8 +7,9 @@ so the request rate is capped by the number of tasks. Every attempt becomes one
 once and read back: the fetch is a side effect and must not run again for every action.
 
 Parameters are URL-encoded per request ('&' in a commodity name stays part of the value), every
-request has a timeout, and throttled (429), failed (5xx) or timed-out requests are retried with
-a doubling delay, up to a fixed number of attempts.
+request has a timeout, and throttled (429), failed (5xx), timed-out or broken-off requests are
+retried with a doubling delay, up to a fixed number of attempts. Only a refused connection or an
+unknown host name ends a slice early.
 """
 
 from __future__ import annotations
@@ -60,22 +61,24 @@ def http_transport(base_url: str, key: str, timeout: float) -> Transport:
     """A transport that sends GET `base_url?key=...&field=value...` with a timeout."""
 
     def send(params: dict[str, str]) -> tuple[int | None, str | None]:
-        import urllib.error  # submodules are imported where the request runs
+        import http.client  # submodules are imported where the request runs
+        import socket
+        import urllib.error
         import urllib.parse
         import urllib.request
 
         query = urllib.parse.urlencode({"key": key, **params})
         try:
-            with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as reply:
-                return reply.status, reply.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except TimeoutError:
+            try:
+                with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as reply:
+                    return reply.status, reply.read().decode("utf-8", errors="replace")
+            except urllib.error.HTTPError as err:
+                return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.IncompleteRead, http.client.BadStatusLine) as err:
+            # URLError wraps what went wrong while connecting.
+            if isinstance(getattr(err, "reason", err), (ConnectionRefusedError, socket.gaierror)):
+                raise ConnectionError(str(err)) from err
             return None, None
-        except OSError as err:  # URLError is one, and wraps what went wrong
-            if isinstance(getattr(err, "reason", None), TimeoutError):
-                return None, None
-            raise ConnectionError(str(err)) from err
 
     return send
 

@@ -1,12 +1,19 @@
 """Fetched slices flow into staging; the monitor counts late attempts too."""
 
+import http.client
+import io
 import json
+import socket
+import urllib.error
+import urllib.request
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from furrow.operators.slices import ingest_records
 from furrow.schema import RESPONSE_SCHEMA
 from furrow.session import run_folder
-from furrow.sources.live import FetchPolicy, fetch_slices
+from furrow.sources.live import FetchPolicy, fetch_slices, fetch_with_retries, http_transport
 from furrow.streaming.jobs import run_status_windows
 
 
@@ -46,6 +53,48 @@ def test_fetched_slices_can_be_staged_in_any_time_zone(spark):
     assert [(r.commodity_desc, r.reason) for r in rejects.collect()] == [("RICE", "failed")]
 
 
+class Reply(io.BytesIO):
+    """A made-up answer, which breaks off while it is read if `error` is given."""
+
+    status = 200
+
+    def __init__(self, error=None):
+        super().__init__(b"{}")
+        self.error = error
+
+    def read(self, *size):
+        if self.error:
+            raise self.error
+        return super().read(*size)
+
+
+def attempts_with(monkeypatch, *outcomes):
+    left = iter(outcomes)
+
+    def urlopen(url, timeout):
+        outcome = next(left)
+        if isinstance(outcome, Exception):
+            raise outcome
+        return outcome
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    got = fetch_with_retries(http_transport("http://service.invalid", "none", 1), {}, FetchPolicy(), sleep=lambda s: None)
+    return [status for _, status, _, _ in got]
+
+
+def test_broken_off_requests_are_retried(monkeypatch):
+    broken = [
+        urllib.error.URLError(ConnectionResetError()), http.client.RemoteDisconnected(), TimeoutError(), Reply(ConnectionResetError()), Reply(http.client.IncompleteRead(b"{")),
+        urllib.error.HTTPError("", 500, "", {}, Reply(ConnectionResetError())),
+    ]
+    assert attempts_with(monkeypatch, *broken, Reply()) == [None] * len(broken) + [200]
+
+
+@pytest.mark.parametrize("reason", [ConnectionRefusedError(), socket.gaierror()])
+def test_an_unreachable_service_is_asked_once(monkeypatch, reason):
+    assert attempts_with(monkeypatch, urllib.error.URLError(reason), Reply()) == [None]
+
+
 def test_monitor_corrects_windows_for_late_attempts(spark):
     start = datetime(2026, 3, 2)
     hours = [[0, 0, 1], [20, 21], [0, 40], [1, 90]]  # of each arriving file
