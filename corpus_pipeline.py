@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import bpe, jobs, mixing, repeats, simhash
@@ -40,11 +40,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
+def _whole_characters(piece: Column) -> Column:
+    """UTF-8 bytes, one character each, without those of characters cut at either end."""
+    cut_end = r"(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+    return F.regexp_replace(piece, rf"\A[\x80-\xBF]+|{cut_end}", "")
+
+
+def _kept_text(text: Column, first: Column, after: Column) -> Column:
+    """`text` without the bytes from each of `first` to before that of `after`, and without
+    characters that these cuts divide."""
+    octets = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    starts, ends = F.concat(F.array(F.lit(0)), after), F.concat(first, F.array(F.octet_length(text)))
+    pieces = F.zip_with(starts, ends, lambda a, b: _whole_characters(F.substr(octets, (a + 1).cast("int"), (b - a).cast("int"))))
+    return F.encode(F.array_join(pieces, ""), "ISO-8859-1").cast("string")
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents without the long strings that occur elsewhere too. A character of which a cut
     leaves only some bytes goes with it."""
     cut = repeats.remove_repeats(docs, "doc_id", "text")
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), "�", "")
+    rest = _kept_text(F.col("text"), F.col("repeats.first"), F.col("repeats.after"))
     return _sized(cut.withColumn("text", F.when(F.size("repeats.first") > 0, rest).otherwise(F.col("text"))), docs.columns)
 
 
