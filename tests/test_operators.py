@@ -160,3 +160,11 @@ def test_fetch_retries_throttling_then_succeeds():
 def test_fetch_gives_up_after_max_attempts():
     out = fetch_with_retries(lambda p: (503, "down"), {}, FetchPolicy(max_attempts=3, first_delay=0), lambda s: None)
     assert [a[0] for a in out] == [1, 2, 3]
+
+
+def test_a_record_that_repeats_a_member_is_read(spark):
+    body = '{"data": [{"year": 2019, "year": 2020, "Value": 12345678.9}, {"year": 2021}]}'
+    bodies = [body, body[:-9], '{"data": [7, {"year": 2019, "year": 2022}]}']
+    rows = [(i, "CORN", 2020, "US", 1, 200, b, None) for i, b in enumerate(bodies)]
+    got = unnest_envelope(spark.createDataFrame(rows, RESPONSE_SCHEMA)).collect()
+    assert sorted((r.response_id, r.record_index, r.year, r.value_text) for r in got) == [(0, 0, "2020", "12345678.9"), (0, 1, "2021", None), (2, 1, "2022", None)]
