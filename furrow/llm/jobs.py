@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import bpe, chat, embeddings, licenses, mixing, quality, repeats, search, simhash, urls
+from furrow.llm import audit, bpe, chat, embeddings, licenses, mixing, quality, repeats, runs, search, simhash, tokenids, urls
+from furrow.llm.storage import materialize
+from furrow.session import run_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_FILE, END_ID = "word_bpe_49k.json", 1
 MIX_SHARE, MIX_EPOCHS = 1.5, 2.0
 GOOD_SCORE = 0.7
 SIMHASH_SHINGLE, SIMHASH_RADIUS = 4, 4
@@ -124,3 +127,56 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL judged by the rule list and the rules mined from it."""
     return urls.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text's token ids and an end id, written to compressed files and read back."""
+    tokenizer = tokenids.WordTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE))
+    ids = F.concat(tokenizer.encode(F.col("text")), F.lit(END_ID.to_bytes(4, "little")))
+    path = run_folder(spark, "token-ids")
+    tokenids.write_ids(_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), path)
+    stored = tokenids.read_ids(spark, path)
+    return stored.select("doc_id", "start", bpe.token_count(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: their number, the one that repeats most often,
+    and digests of all runs and of the text without the repeats."""
+    found = docs.select("doc_id", runs.word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The greatest length / period; of equals the smallest start, then period. Products keep it exact.
+    best = F.reduce(
+        "runs", F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a),
+    )
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        _sha256(F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), "")).alias("runs_sha256"),
+        _sha256("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def _failures(text: F.Column) -> dict[str, F.Column]:
+    """Short, repetitive, shouted and marked-up texts."""
+    words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+    return {
+        "A": F.size(words) < 100,
+        "B": F.size(F.array_distinct(words)) * 100 < F.size(words) * 80,
+        "C": F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * 10,
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in every order of the filters. The fifth, E,
+    removes texts that a document with a smaller id has too."""
+    text = F.coalesce("text", F.lit(""))
+    checks = {name: fails.alias(name) for name, fails in _failures(text).items()}
+    docs = _table(spark, tables_dir, "documents")
+    checked = materialize(docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.sha2(text, 256).alias("digest"), *checks.values()), "checked")
+    labels = _table(spark, tables_dir, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    rows = audit.without_earlier_copy(checked, "doc_id", "digest").withColumn("E", ~F.col("is_first"))
+    return audit.filter_steps(rows.join(labels, "doc_id", "left"), "lang", [*checks, "E"], ["good", "toxic"])
