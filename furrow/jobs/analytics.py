@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import cleaning, ids, landing, loads, profiling, series, slices
+from furrow.operators import asof, cleaning, ids, landing, loads, outages, profiling, series, slices, totals
 from furrow.profile import DEFAULT_PROFILE
 from furrow.schema import STAGED_COLUMNS
 from furrow.sources import responses as resp
@@ -157,6 +157,11 @@ def fetch_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.fetch_retry_summary(FeedTables(spark, tables_dir).responses())
 
 
+def service_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the service failed every request, and when it recovered."""
+    return outages.service_outages(FeedTables(spark, tables_dir).responses())
+
+
 def record_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known members missing from records and unknown members present in them."""
     return slices.record_schema_drift(FeedTables(spark, tables_dir).responses(with_row_ref=True)).select(
@@ -256,3 +261,19 @@ def staging_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annual_commodity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area, production and yield per commodity and year, as one analysis table."""
     return loads.annual_panel(FeedTables(spark, tables_dir).landing())
+
+
+def point_in_time_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published price with the figures known before it, as training rows without hindsight."""
+    return asof.point_in_time_panel(FeedTables(spark, tables_dir).landing())
+
+
+def published_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each published value held."""
+    return series.value_history(FeedTables(spark, tables_dir).landing())
+
+
+def totals_against_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged totals against the sum of their parts, by state and by domain."""
+    t = FeedTables(spark, tables_dir)
+    return totals.totals_against_parts(cleaning.clean_staged(t.staged(), t.exclusions(), thousands=True))

@@ -4,7 +4,7 @@ A content digest alone gives identical records the same id. The id here hashes t
 together with the record's rank, by `doc_id`, among records with the same content, so identical
 records get distinct ids and every run, row order and partitioning gives the same ids. The rank
 comes from `rank_within`, which splits a large group of identical records (for example the
-placeholders of one commodity) across tasks by `doc_id` prefix.
+placeholders of one commodity) across tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from furrow.functions.records import content_digest, short_digest
 from furrow.operators.ranking import SortKey, rank_within
 from furrow.schema import DOC_ID, OBSERVATION_FIELDS, PARTITION_KEY
 
-# Leading characters of doc_id that pick a bucket inside a group of identical records.
-ID_BUCKET_CHARS = 3
-
 
 def assign_row_ids(
     staged: DataFrame,
@@ -33,7 +30,6 @@ def assign_row_ids(
         digested,
         group=["_content"],
         keys=[SortKey(F.col(order_by))],
-        buckets=[F.substring(F.coalesce(F.col(order_by), F.lit("")), 1, ID_BUCKET_CHARS)],
         group_is_key=True,
     )
     return ranked.select(order_by, short_digest(F.col("_content"), F.col("_rank")).alias("row_id"))

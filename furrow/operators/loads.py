@@ -81,13 +81,19 @@ def staging_skew(staged: DataFrame) -> DataFrame:
     return levels.select("level", "commodity_key", *SLICE, "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
-def annual_panel(landing: DataFrame) -> DataFrame:
-    """Area, production and yield of each commodity and year side by side, from annual survey totals;
-    of repeated measures the one loaded last."""
+def annual_measures(landing: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The annual survey totals with a value, and which of them each panel column takes."""
     wanted = F.col("value").isNotNull() & F.col("commodity_desc").isNotNull() & F.col("year").isNotNull()
     for field, value in ANNUAL_TOTAL.items():
         wanted &= F.col(field) == value
     is_measure = {name: (F.col("statisticcat_desc") == s) & (F.col("unit_desc") == u) for name, (s, u) in PANEL_MEASURES.items()}
+    return landing.where(wanted), is_measure
+
+
+def annual_panel(landing: DataFrame) -> DataFrame:
+    """Area, production and yield of each commodity and year side by side, from annual survey totals;
+    of repeated measures the one loaded last."""
+    totals, is_measure = annual_measures(landing)
     latest = F.struct("load_time", "id", "value")
     columns = [F.max(F.when(hit, latest))["value"].alias(name) for name, hit in is_measure.items()]
-    return landing.where(wanted).groupBy("commodity_desc", "year").agg(*columns).where(F.coalesce(*PANEL_MEASURES).isNotNull())
+    return totals.groupBy("commodity_desc", "year").agg(*columns).where(F.coalesce(*PANEL_MEASURES).isNotNull())

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from furrow.functions.records import content_digest
 
 
+# Parts into which a group of any size is split, and keys drawn to find their limits.
+MAX_BUCKETS = 64
+SAMPLE_ROWS = 8192
+
+
 @dataclass(frozen=True)
 class SortKey:
     """One ascending sort key; `nulls_first` places NULL before every value."""
@@ -35,11 +40,40 @@ class SortKey:
         return [flag, self.expr]
 
 
+def _sortable(keys: Sequence[SortKey]) -> list[Column]:
+    return [c for k in keys for c in k.comparable()]
+
+
+def order_buckets(df: DataFrame, keys: Sequence[SortKey], n: int = MAX_BUCKETS) -> Column:
+    """An integer that grows with `keys` and gives every bucket about the same share of all rows.
+
+    The limits are quantiles of a random sample of at most `SAMPLE_ROWS` keys, which is drawn here, in
+    one pass over the key columns. A bucket holds about 1/`n` of the table, so no group can hold
+    more than that in one bucket, however many of the rows are its own. The limits only say where
+    rows are computed, never what is computed.
+    """
+    position = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_sortable(keys))])
+    sample = df.select(position.alias("at")).orderBy(F.rand(0)).limit(SAMPLE_ROWS)
+    kind = sample.schema["at"].dataType
+    drawn = sorted((r["at"] for r in sample.collect()), key=lambda r: tuple((v is not None, v) for v in r))
+    limits = list(dict.fromkeys(drawn[i * len(drawn) // n] for i in range(1, n))) if len(drawn) >= 2 * n else []
+
+    def bucket(low: int, high: int) -> Column:
+        """The number of limits up to the row's position, searched for between two bounds."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        limit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(limits[middle], kind)])
+        return F.when(position < limit, bucket(low, middle)).otherwise(bucket(middle + 1, high))
+
+    return bucket(0, len(limits))
+
+
 def rank_within(
     df: DataFrame,
     group: Sequence[str],
     keys: Sequence[SortKey],
-    buckets: Sequence[Column],
+    buckets: Sequence[Column] | None = None,
     previous: Sequence[str] = (),
     rank_col: str = "_rank",
     prefix: str = "_prev_",
@@ -47,10 +81,9 @@ def rank_within(
 ) -> DataFrame:
     """Add `rank_col`, the 1-based position of each row in its group ordered by `keys`.
 
-    `keys` must order the rows of a group totally. `buckets` are never-NULL expressions whose
-    ascending order agrees with `keys`: two rows in different buckets compare the same way on
-    both, so every bucket is a run of consecutive rows (for example a prefix of the leading key).
-    Finer buckets spread a large group over more tasks.
+    `keys` must order the rows of a group totally. Without `buckets`, `order_buckets` takes them from
+    the data. Given ones are never-NULL expressions whose ascending order agrees with `keys`: two rows in
+    different buckets compare the same way on both, so every bucket is a run of consecutive rows.
 
     Groups compare NULL equal to NULL. Unless `group_is_key` says the single group column is
     never NULL, the group is carried as a digest of its columns, which keeps the shuffles narrow.
@@ -58,6 +91,7 @@ def rank_within(
     For each column in `previous`, `prefix + column` holds its value on the preceding row of the
     group (NULL on the first row), as `lag` would give.
     """
+    buckets = [order_buckets(df, keys)] if buckets is None else buckets
     bucket_names = [f"_bucket{i}" for i in range(len(buckets))]
     if group_is_key:
         (group_col,) = group
@@ -75,9 +109,8 @@ def rank_within(
     # One row per (group, bucket): its size and, if needed, the payload of its last row.
     aggs = [F.count(F.lit(1)).alias("_n")]
     if previous:
-        sortable = [c for k in keys for c in k.comparable()]
         payload = F.struct(*[F.col(p).alias(p) for p in previous])
-        aggs.append(F.max(F.struct(*sortable, payload.alias("_payload")))["_payload"].alias("_last"))
+        aggs.append(F.max(F.struct(*_sortable(keys), payload.alias("_payload")))["_payload"].alias("_last"))
     per_bucket = keyed.groupBy(*group_and_bucket).agg(*aggs)
 
     # Offsets come from a window over the small per-bucket table, never over the rows.
@@ -101,3 +134,19 @@ def rank_within(
     if not group_is_key:
         drop.append("_group")
     return out.drop(*drop)
+
+
+def last_before(df: DataFrame, keys: Sequence[SortKey], value: Column, name: str) -> DataFrame:
+    """`df` with column `name`: the last non-NULL `value` on a row that comes before this one.
+
+    `keys` must order all rows totally. The whole table is one sequence, so a plain window would gather it
+    in one task; here each task has one bucket, and learns from a table of all buckets what came before.
+    """
+    placed = df.withColumn("_value", value).withColumn("_bucket", order_buckets(df, keys))
+    latest = F.max(F.when(F.col("_value").isNotNull(), F.struct(*_sortable(keys), F.col("_value").alias("_value"))))["_value"]
+    # At most MAX_BUCKETS rows, whatever the table holds.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("_bucket").agg(latest.alias("_last")).select("_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    within = Window.partitionBy("_bucket").orderBy(*[k.order() for k in keys]).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.coalesce(F.last("_value", ignorenulls=True).over(within), F.col("_carried"))
+    return placed.join(F.broadcast(carried), "_bucket").withColumn(name, found).drop("_value", "_bucket", "_carried")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from furrow.operators.ranking import SortKey, rank_within
 from furrow.schema import SERIES_KEY, SERIES_YEAR_KEY
 
-# Leading characters of id that split one series-year's revisions across tasks.
-REVISION_BUCKET_CHARS = 2
-
 
 def _latest_revision(cond: Column | None = None, *payload: Column) -> Column:
     """The struct (has load_time, load_time, id, *payload) of the latest revision."""
@@ -49,11 +46,6 @@ def revision_history(landing: DataFrame) -> DataFrame:
         landing.select(*SERIES_YEAR_KEY, "id", "load_time", "value"),
         group=list(SERIES_YEAR_KEY),
         keys=[SortKey(F.col("load_time"), nulls_first=True), SortKey(F.col("id"), nulls_first=True)],
-        buckets=[
-            F.col("load_time").isNotNull(),
-            F.coalesce(F.col("load_time"), F.lit("")),
-            F.substring(F.coalesce(F.col("id"), F.lit("")), 1, REVISION_BUCKET_CHARS),
-        ],
         previous=["value"],
         rank_col="revision",
         prefix="prior_",
@@ -66,6 +58,27 @@ def revision_history(landing: DataFrame) -> DataFrame:
     )
 
 
+def value_history(landing: DataFrame) -> DataFrame:
+    """From when to when each value of a series-year held, and how many loads left it unchanged.
+
+    Rows without a load_time are left out; of a load's rows for one series-year the greatest id counts.
+    A period ends where the next begins, and the last one is open. Rows are first reduced to one per
+    series-year and load, so a window holds no more rows than there were loads.
+    """
+    loads = landing.where(F.col("load_time").isNotNull()).groupBy(*SERIES_YEAR_KEY, "load_time").agg(F.max(F.struct("id", "value"))["value"].alias("value"))
+    in_order = Window.partitionBy(*SERIES_YEAR_KEY).orderBy("load_time")
+    placed = loads.select(
+        "*", F.row_number().over(in_order).alias("_no"), F.lag("value").over(in_order).alias("_before"),
+        F.count(F.lit(1)).over(Window.partitionBy(*SERIES_YEAR_KEY)).alias("_all"),
+    )
+    opening = placed.where((F.col("_no") == 1) | ~F.col("value").eqNullSafe(F.col("_before")))
+    following = F.coalesce(F.lead("_no").over(in_order), F.col("_all") + 1)
+    return opening.select(
+        *SERIES_YEAR_KEY, "value", F.col("load_time").alias("valid_from"),
+        F.lead("load_time").over(in_order).alias("valid_to"), (following - F.col("_no")).cast("long").alias("n_loads"),
+    )
+
+
 def year_over_year_change(landing: DataFrame) -> DataFrame:
     """Per series and year Y whose series also has Y-1: the latest revision's value in both
     years (rows with a value only), the change and the percentage change."""
