@@ -67,3 +67,22 @@ def is_unreadable_number(c: str | Column, reader=to_float32) -> Column:
         & (F.lower(text) != F.lit("nan"))
         & reader(col).isNull()
     )
+
+
+def plain_decimal(c: str | Column) -> Column:
+    """A number's text without an exponent: '1.5E7' gives '15000000', '-1.0E-7' gives '-0.0000001'.
+
+    Text of any other form stays as it is.
+    """
+    text = _col(c)
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5))
+    digits = F.concat(first, F.when(rest == "0", "").otherwise(rest))
+    shift = exponent.try_cast("int")
+    # Zeros on both sides, so that the point can go between any two digits.
+    whole = F.rpad(digits, F.greatest(F.length(digits), shift + 1), "0")
+    number = (
+        F.when(shift < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits))
+        .when(F.length(whole) == shift + 1, whole)
+        .otherwise(F.concat(F.substr(whole, F.lit(1), shift + 1), F.lit("."), F.substr(whole, shift + 2)))
+    )
+    return F.when(shift.isNull(), text).otherwise(F.concat(sign, number))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
-from furrow.sources.responses import ok_data
+from furrow.sources.responses import element_count, if_ok
 
 SLICE = ("commodity_desc", "year", "state_alpha")
 TO_FETCH, OVERSIZE, UNCOUNTED = "fetch", "oversize", "uncounted"
@@ -53,7 +53,7 @@ def completeness(responses: DataFrame, counts: DataFrame) -> DataFrame:
 
     Bodies are measured where they are read; only their sizes are shuffled.
     """
-    sized = responses.select(*SLICE, "response_id", "fetched_at", F.size(ok_data()).cast("long").alias("n_received"), ok_data().isNotNull().alias("_ok")).where("_ok")
+    sized = responses.select(*SLICE, "response_id", "fetched_at", if_ok(element_count()).cast("long").alias("n_received")).where("n_received is not null")
     accepted = sized.groupBy(*SLICE).agg(F.max(F.struct("fetched_at", "response_id", "n_received")).alias("r")).select(*SLICE, "r.*")
     counted = counts.withColumn("_n", counted_rows()).where("_n is not null").select(*SLICE, "counted_at", "count_id", "_n")
     before = (

@@ -60,7 +60,9 @@ def approx_distinct_values(staged: DataFrame, lg_config_k: int = 12) -> DataFram
             F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in OBSERVATION_FIELDS])
         ).alias("_p")
     ).select("_p.field", F.concat(F.lit("v"), F.col("_p.value")).alias("value"))
-    return pairs.groupBy("field").agg(
+    # One pair without a value per field, so that an empty table has all fields too.
+    every_field = staged.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, OBSERVATION_FIELDS))).alias("field"), F.lit(None).cast("string").alias("value"))
+    return pairs.unionByName(every_field).groupBy("field").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).cast("long").alias("approx_distinct")
     )
 

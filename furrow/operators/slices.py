@@ -9,7 +9,7 @@ and a slice's responses are never gathered and sorted in one place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ from furrow.functions import commodity_key, short_digest, strip_blanks
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
 from furrow.schema import DOC_ID, PARTITION_KEY, RECORD_MEMBERS, SLICE_KEY, STAGED_COLUMNS
 from furrow.sources.responses import (
-    all_objects,
     data_array,
     drop_copies,
-    ok_data,
+    element_count,
+    if_ok,
+    member_names,
     parse_record,
+    record_count,
     record_fields,
-    record_members,
 )
 from furrow.sources.tables import ROW_FILE, ROW_INDEX
 
@@ -51,12 +52,12 @@ def national_scope(responses: DataFrame, profile: FeedProfile = DEFAULT_PROFILE)
 def accepted_responses(responses: DataFrame, key: Sequence[str] = SLICE_KEY) -> DataFrame:
     """Per slice with a decodable status-200 response: the latest one's response_id,
     fetched_at, attempt and its number of records (`n_records`)."""
-    parsed = responses.select(*key, "response_id", "fetched_at", "attempt", ok_data().alias("_data"))
+    parsed = responses.select(*key, "response_id", "fetched_at", "attempt", if_ok(element_count()).cast("long").alias("n_records"))
     best = parsed.groupBy(*key).agg(
         _latest(
-            F.col("_data").isNotNull(),
+            F.col("n_records").isNotNull(),
             F.col("attempt"),
-            F.size("_data").cast("long").alias("n_records"),
+            F.col("n_records"),
         ).alias("_best")
     )
     return best.where(F.col("_best").isNotNull()).select(
@@ -73,18 +74,16 @@ def slice_counts(responses: DataFrame) -> DataFrame:
     return accepted_responses(responses).select(*SLICE_KEY, F.col("n_records").alias("n_rows"))
 
 
-def judge_slices(scoped: DataFrame, profile: FeedProfile, usable: Callable[[Column], Column]) -> DataFrame:
+def judge_slices(scoped: DataFrame, profile: FeedProfile, n_records: Column) -> DataFrame:
     """Per slice: why it is rejected (`reason`, NULL when it is accepted), its attempts and last
     status, and the identity of its latest usable response (`_best`).
 
-    `usable` says of a decoded data array whether a load may use it. Only the number of records
+    `n_records` counts the records of a body, and is NULL where a load can't use it. Only this number
     and the narrow columns are shuffled, never a body.
     """
     narrow = ["commodity_desc", "year", "response_id", "fetched_at", "status"]
     row_ref = [c for c in (ROW_FILE, ROW_INDEX) if c in scoped.columns]
-    # The array is a column of its own first, so that each body is parsed once.
-    decoded = scoped.select(*narrow, *row_ref, ok_data().alias("_data"))
-    light = decoded.select(*narrow, *row_ref, F.when(usable(F.col("_data")), F.size("_data")).alias("_n"))
+    light = scoped.select(*narrow, *row_ref, if_ok(n_records).alias("_n"))
     per_slice = light.groupBy("commodity_desc", "year").agg(
         F.count_distinct("response_id").alias("n_attempts"),
         F.max(F.col("status") == 200).alias("_has_ok"),
@@ -103,7 +102,7 @@ def judge_slices(scoped: DataFrame, profile: FeedProfile, usable: Callable[[Colu
 
 def slice_rejects(responses: DataFrame, profile: FeedProfile = DEFAULT_PROFILE) -> DataFrame:
     """Slices of the profile's scope that ingestion rejects, with reason, attempts and last status."""
-    judged = judge_slices(national_scope(responses, profile), profile, Column.isNotNull)
+    judged = judge_slices(national_scope(responses, profile), profile, element_count())
     return judged.where(F.col("reason").isNotNull()).drop("_best")
 
 
@@ -144,7 +143,7 @@ def ingest_records(
     then picked out with a semi join.
     """
     scoped = national_scope(responses, profile)
-    judged = judge_slices(scoped, profile, all_objects)
+    judged = judge_slices(scoped, profile, record_count())
     elements = chosen_responses(scoped.where(F.col("status") == 200), judged).select(
         "commodity_desc", "response_id", F.posexplode(data_array()).alias("record_index", "_element")
     )
@@ -219,12 +218,12 @@ def pending_slices(
 ) -> DataFrame:
     """Grid slices that still lack a usable response, with their attempt count and last status."""
     scoped = responses.where(F.col("state_alpha") == F.lit(profile.state)).select(
-        "commodity_desc", "year", "response_id", "fetched_at", "status", ok_data().alias("_data")
+        "commodity_desc", "year", "response_id", "fetched_at", "status", if_ok(element_count()).isNotNull().alias("_usable")
     )
     done = scoped.groupBy("commodity_desc", "year").agg(
         F.count_distinct("response_id").alias("n_attempts"),
         _latest(F.lit(True), F.col("status").alias("status"))["status"].alias("last_status"),
-        F.max(F.col("_data").isNotNull()).alias("_done"),
+        F.max("_usable").alias("_done"),
     )
     joined = grid.join(done, ["commodity_desc", "year"], "left")
     return joined.where(~F.coalesce(F.col("_done"), F.lit(False))).select(
@@ -238,9 +237,7 @@ def pending_slices(
 def record_schema_drift(responses: DataFrame) -> DataFrame:
     """Per member name: records lacking a known member ('missing') or carrying an unknown
     one ('extra'), over every record object of decodable status-200 responses."""
-    decoded = drop_copies(responses).select(ok_data().alias("_data"))
-    elements = decoded.select(F.explode("_data").alias("_e"))
-    records = elements.select(F.map_keys(record_members(F.col("_e"))).alias("_names"))
+    records = drop_copies(responses).select(F.explode(if_ok(member_names())).alias("_names"))
     known = F.array(*[F.lit(m) for m in RECORD_MEMBERS])
     per_record = records.where(F.col("_names").isNotNull()).select(
         F.array_except(known, F.col("_names")).alias("_missing"),

@@ -14,7 +14,8 @@ from furrow.operators.slices import ingest_records
 from furrow.schema import RESPONSE_SCHEMA
 from furrow.session import run_folder
 from furrow.sources.live import FetchPolicy, fetch_slices, fetch_with_retries, http_transport
-from furrow.streaming.jobs import run_status_windows
+from furrow.sinks.staging import StagingTable
+from furrow.streaming.jobs import run_status_windows, run_stream_ingest
 
 
 def transport():
@@ -118,3 +119,38 @@ def test_monitor_corrects_windows_for_late_attempts(spark):
     assert emitted.select("n_attempts").distinct().count() >= 1
     again = run_status_windows(spark, f"{folder}/source", f"{folder}/out", f"{folder}/checkpoint")
     assert {(r.window_start, r.status): r.n_attempts for r in again.collect()} == want
+
+
+def attempts(spark, folder, rows):
+    df = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    df.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_hours_are_utc_in_every_time_zone(spark):
+    # Made-up attempts around 18:30 UTC, midnight in a zone half an hour off, in two micro-batches.
+    at = lambda minute: datetime(2026, 3, 2, 18, minute, tzinfo=timezone.utc)
+    folder = run_folder(spark, "zones-test")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for i, minute in enumerate((10, 50)):
+            attempts(spark, f"{folder}/in", [(i, "CORN", 2020, "US", 1, 200, None, at(minute))])
+        got = run_status_windows(spark, f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint")
+        assert [tuple(r) for r in got.selectExpr("unix_seconds(window_start)", "status", "n_attempts").collect()] == [(int(at(0).timestamp()), 200, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streams_of_nothing_give_empty_tables(spark):
+    folder = run_folder(spark, "nothing-test")
+    attempts(spark, f"{folder}/in", [])
+    assert run_status_windows(spark, f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint").isEmpty()
+    staging = StagingTable(spark, "nothing_" + folder.split("-")[-1], f"{folder}/staging")
+    rejects = StagingTable(spark, staging.name + "_rejects", f"{folder}/rejects", ("commodity_desc", "year", "reason", "n_attempts", "last_status"))
+    run_stream_ingest(spark, f"{folder}/in", f"{folder}/log", staging, rejects, f"{folder}/ingest-checkpoint")
+    assert staging.read().isEmpty() and rejects.read().isEmpty()
+    # A commodity without a letter in its name is staged like any other.
+    attempts(spark, f"{folder}/in", [(1, "( )", 2020, "US", 1, 200, '{"data": [{"Value": "1"}]}', datetime(2026, 3, 2))])
+    run_stream_ingest(spark, f"{folder}/in", f"{folder}/log", staging, rejects, f"{folder}/ingest-checkpoint")
+    assert [(r.value_text, r.commodity_key) for r in staging.read().collect()] == [("1", "")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.ids import assign_row_ids
 from furrow.operators.ranking import SortKey, rank_within
-from furrow.operators.slices import ingest_records, slice_grid
+from furrow.operators.slices import accepted_responses, ingest_records, record_schema_drift, slice_grid
 from furrow.plans.refresh import full_refresh
 from furrow.schema import RESPONSE_SCHEMA, STAGED_SCHEMA
 from furrow.session import run_folder
@@ -168,3 +168,31 @@ def test_a_record_that_repeats_a_member_is_read(spark):
     rows = [(i, "CORN", 2020, "US", 1, 200, b, None) for i, b in enumerate(bodies)]
     got = unnest_envelope(spark.createDataFrame(rows, RESPONSE_SCHEMA)).collect()
     assert sorted((r.response_id, r.record_index, r.year, r.value_text) for r in got) == [(0, 0, "2020", "12345678.9"), (0, 1, "2021", None), (2, 1, "2022", None)]
+
+
+def test_only_whole_json_objects_decode(spark):
+    # Made-up bodies: quotes, trailing text, a second value and a stray bracket are no JSON.
+    good = ['{"data": [{"Value": "1"}]}', ' {"x": 0, "data": [{"Value": "1"}]}\n']
+    bad = ["{'data': [{'Value': '1'}]}", *(good[0] + t for t in (" trailing", good[0], "," + good[0], "]", "}")), '{"data": [{"Value": NaN}]}', good[0][:-1], "[" + good[0] + "]", "", "null"]
+    rows = [response(i, f"S{i}", 2020, 200, body, 1) for i, body in enumerate(good + bad)]
+    df = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    assert [r.response_id for r in unnest_envelope(df).orderBy("response_id").collect()] == [0, 1]
+    assert [r.response_id for r in accepted_responses(df).orderBy("response_id").collect()] == [0, 1]
+    staged, rejects = ingest_records(df)
+    assert staged.count() == 2 and {r.reason for r in rejects.collect()} == {"undecodable"}
+
+
+def test_numbers_with_exponents_are_written_out(spark):
+    numbers = {"1.5e7": "15000000", "1E-7": "0.0000001", "-2.25e1": "-22.5", "12345678.9": "12345678.9", "2020": "2020", "1.234e2": "123.4", "0e5": "0.0", "1e22": "10000000000000000000000"}
+    records = ", ".join(f'{{"Value": {n}, "CV (%)": "1.5E7: 1e7"}}' for n in numbers)
+    df = spark.createDataFrame([response(1, "S", 2020, 200, f'{{"data": [{records}, 1.5e7]}}', 1)], RESPONSE_SCHEMA)
+    got = unnest_envelope(df).orderBy("record_index").collect()
+    assert [r.value_text for r in got] == list(numbers.values())
+    assert {r.cv_percent_text for r in got} == {"1.5E7: 1e7"}
+
+
+def test_elements_that_are_no_records_are_counted_but_not_loaded(spark):
+    df = spark.createDataFrame([response(1, "S", 2020, 200, '{"data": [{"Value": "1"}, 7, null, "{}"]}', 1)], RESPONSE_SCHEMA)
+    assert accepted_responses(df).first().n_records == 4
+    assert [r.reason for r in ingest_records(df)[1].collect()] == ["undecodable"]
+    assert {r.n_records for r in record_schema_drift(df).collect()} == {1}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import cleaning, landing, profiling
 from furrow.plans.ingest import resume_ingest, stage_append
-from furrow.schema import LANDING_COLUMNS
+from furrow.schema import LANDING_COLUMNS, OBSERVATION_FIELDS
 from furrow.session import run_folder
 from furrow.sinks.staging import StagingTable
 from furrow.sources.tables import FeedTables
@@ -81,3 +81,22 @@ def test_slices_at_the_limit_are_dropped_whole(spark, limit, left):
     staged = spark.createDataFrame(slices + [(None, "2020", "US")] * 5, "commodity_desc string, year string, state_alpha string")
     kept = profiling.drop_oversize_slices(staged, limit)
     assert (kept.where("commodity_desc = 'CORN'").count(), kept.where("commodity_desc is null").count()) == (left, 5)
+
+
+def test_an_empty_key_is_no_missing_key(spark, forgotten):
+    # A commodity whose name is only punctuation has an empty key.
+    kinds = "doc_id string, value string, commodity_key string"
+    forgotten.append(spark.createDataFrame([("6", "f", ""), ("7", "g", None)], kinds))
+    assert {("6", "f", ""), ("7", "g", None)} <= set(rows(forgotten.read()))
+    forgotten.replace_partitions(spark.createDataFrame([("8", "h", "")], kinds))
+    assert {r for r in rows(forgotten.read()) if not r[2]} == {("8", "h", ""), ("7", "g", None)}
+    forgotten.drop_partition("")
+    assert {r for r in rows(forgotten.read()) if not r[2]} == {("7", "g", None)}
+
+
+def test_every_field_is_estimated_on_any_table(spark, data_root):
+    staged = FeedTables(spark, f"{data_root}/odd").staged()
+    exact = staged.agg(*[F.count_distinct(c).alias(c) for c in OBSERVATION_FIELDS]).first().asDict()
+    got = {r.field: r.approx_distinct for r in profiling.approx_distinct_values(staged).collect()}
+    assert got.keys() == exact.keys() and all(abs(got[c] - n) <= 0.05 * n for c, n in exact.items())
+    assert {tuple(r) for r in profiling.approx_distinct_values(staged.limit(0)).collect()} == {(c, 0) for c in OBSERVATION_FIELDS}
