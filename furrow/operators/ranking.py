@@ -10,6 +10,7 @@ row for row, while the largest task holds one bucket instead of one group.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,16 +58,20 @@ def order_buckets(df: DataFrame, keys: Sequence[SortKey], n: int = MAX_BUCKETS)
     kind = sample.schema["at"].dataType
     drawn = sorted((r["at"] for r in sample.collect()), key=lambda r: tuple((v is not None, v) for v in r))
     limits = list(dict.fromkeys(drawn[i * len(drawn) // n] for i in range(1, n))) if len(drawn) >= 2 * n else []
+    if not limits:
+        return F.lit(0)
 
-    def bucket(low: int, high: int) -> Column:
-        """The number of limits up to the row's position, searched for between two bounds."""
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        limit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(limits[middle], kind)])
-        return F.when(position < limit, bucket(low, middle)).otherwise(bucket(middle + 1, high))
+    def constant(some: list) -> Column:
+        """Limits as one constant. Should a value lose digits on the way, all rows still meet the same limit."""
+        return F.from_json(F.lit(json.dumps([r.asDict() for r in some], default=str)), f"array<{kind.simpleString()}>")
 
-    return bucket(0, len(limits))
+    def up_to(some: Column, at: Column) -> Column:
+        return F.size(F.filter(some, lambda limit: limit <= at))
+
+    # First among every eighth limit, then among the eight that follow; the lambdas name what is used twice.
+    return F.transform(F.array(position), lambda at: F.transform(
+        F.array(up_to(constant(limits[7::8]), at) * 8), lambda passed: passed + up_to(F.slice(constant(limits), passed + 1, 8), at))[0]
+    )[0]
 
 
 def rank_within(
