@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import asof, cleaning, ids, landing, loads, outages, profiling, series, slices, totals
+from furrow.operators import asof, cleaning, ids, landing, loads, names, outages, profiling, series, slices, totals
 from furrow.profile import DEFAULT_PROFILE
 from furrow.schema import STAGED_COLUMNS
 from furrow.sources import responses as resp
@@ -277,3 +277,19 @@ def totals_against_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged totals against the sum of their parts, by state and by domain."""
     t = FeedTables(spark, tables_dir)
     return totals.totals_against_parts(cleaning.clean_staged(t.staged(), t.exclusions(), thousands=True))
+
+
+def suspicious_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of published series that are far outside the series' own spread."""
+    return series.suspicious_jumps(FeedTables(spark, tables_dir).landing())
+
+
+def gap_filled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published series with a value for each year between known ones."""
+    return series.gap_filled_series(FeedTables(spark, tables_dir).landing())
+
+
+def similar_commodity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commodity names that are probably misspellings of each other, split over two keys."""
+    t = FeedTables(spark, tables_dir)
+    return names.similar_names([t.staged(), t.responses()], t.staged())

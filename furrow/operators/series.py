@@ -104,6 +104,48 @@ def year_over_year_change(landing: DataFrame) -> DataFrame:
     )
 
 
+def yearly_values(landing: DataFrame) -> DataFrame:
+    """The latest finite value of every series-year."""
+    finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf"))
+    known = landing.where(finite & F.col("year").isNotNull())
+    return known.groupBy(*SERIES_YEAR_KEY).agg(_latest_revision(None, F.col("value").alias("value"))["value"].alias("value"))
+
+
+def suspicious_jumps(landing: DataFrame, times_spread: float = 5.0, min_changes: int = 3) -> DataFrame:
+    """Changes of a series from one known year to the next that are far from its usual ones.
+
+    Usual is the median change; the spread is the median distance from it. Unlike mean and standard
+    deviation, neither is moved by the errors looked for. A series has one row per year here, so the
+    windows stay small.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    prior = F.lag(F.struct("year", "value")).over(series.orderBy("year"))
+    changes = yearly_values(landing).withColumn("_prior", prior).where("_prior is not null").withColumn(
+        "change", F.col("value").cast("double") - F.col("_prior.value").cast("double")
+    )
+    usual = changes.withColumn("median_change", F.median("change").over(series)).withColumn("_n", F.count(F.lit(1)).over(series))
+    distance = F.abs(F.col("change") - F.col("median_change"))
+    spread = usual.withColumn("_distance", distance).withColumn("spread", F.median("_distance").over(series))
+    return spread.where((F.col("_n") >= min_changes) & (F.col("_distance") > times_spread * F.col("spread"))).select(
+        *SERIES_YEAR_KEY, "value", F.col("_prior.year").alias("prior_year"), F.col("_prior.value").alias("prior_value"), "change", "median_change", "spread"
+    )
+
+
+def gap_filled_series(landing: DataFrame, max_missing: int = 10) -> DataFrame:
+    """Every known year of every series, and the years missing between two known ones on the straight
+    line between them (`filled`). Gaps of more than `max_missing` years stay open."""
+    following = F.lead(F.struct("year", "value")).over(Window.partitionBy(*SERIES_KEY).orderBy("year"))
+    known = yearly_values(landing).withColumn("_next", following)
+    gap, value = F.col("_next.year") - F.col("year"), F.col("value").cast("double")
+    to_fill = F.when(gap <= max_missing + 1, gap - 1).otherwise(0)
+    steps = known.withColumn("_step", F.explode(F.sequence(F.lit(0), F.coalesce(to_fill, F.lit(0)))))
+    on_line = value + (F.col("_next.value").cast("double") - value) * F.col("_step") / gap
+    return steps.select(
+        *SERIES_KEY, (F.col("year") + F.col("_step")).alias("year"),
+        F.when(F.col("_step") == 0, value).otherwise(on_line).alias("value"), (F.col("_step") > 0).alias("filled"),
+    )
+
+
 def series_catalog(landing: DataFrame) -> DataFrame:
     """Per series: first and last year, distinct years, rows and rows with a value."""
     per_year = landing.groupBy(*SERIES_YEAR_KEY).agg(

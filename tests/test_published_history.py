@@ -2,7 +2,6 @@
 
 import datetime as dt
 import random
-from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -12,16 +11,8 @@ from pyspark.sql import functions as F
 from furrow.operators import asof, series, totals
 from furrow.operators.outages import service_outages
 from furrow.operators.ranking import SortKey, last_before, order_buckets, rank_within
-from furrow.schema import LANDING_COLUMNS, LANDING_SCHEMA, RESPONSE_SCHEMA
-
-
-def landing(spark, rows):
-    """Landing rows with the given fields and NULL elsewhere."""
-    return spark.createDataFrame([tuple(r.get(c) for c in LANDING_COLUMNS) for r in rows], LANDING_SCHEMA)
-
-
-def same(got, want):
-    assert Counter(map(str, map(tuple, got.collect()))) == Counter(map(str, want))
+from furrow.schema import RESPONSE_SCHEMA
+from tests.rows import landing, same
 
 
 # One group, whose ids all begin alike, as ids given out by one store in one hour do.
