@@ -132,9 +132,9 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every text's token ids and an end id, written to compressed files and read back."""
     tokenizer = tokenids.WordTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE))
-    ids = F.concat(tokenizer.encode(F.col("text")), F.lit(END_ID.to_bytes(4, "little")))
     path = run_folder(spark, "token-ids")
-    tokenids.write_ids(_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), path)
+    end = F.lit(END_ID.to_bytes(4, "little"))
+    tokenids.write_ids(_table(spark, tables_dir, "documents"), path, column="text", encode=lambda text: F.concat(tokenizer.encode(text), end))
     stored = tokenids.read_ids(spark, path)
     return stored.select("doc_id", "start", bpe.token_count(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -9,10 +9,12 @@ again after an executor is lost. Each block can be decoded and checked without t
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,14 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
 from furrow.llm.rangecoder import decode_block, encode_block
-from furrow.llm.storage import materialize
 
 # A block ends with the first document that brings it to this many ids; a longer document is one block.
 BLOCK_IDS = 1 << 20
 # Words a worker remembers before it starts afresh.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
+_TEXTS_AT_ONCE = 256
+# Letters, then marks: the two pieces into which the tokenizer splits such a word.
+_PLAIN_WORD = re.compile(r"([a-z]+)([.,;:!?)]*)")
 
 
 class _Numbers(dict):
@@ -53,13 +57,29 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers()
+        self.numbers, self.pieces = _Numbers(), {}
         self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
+    def _word(self, word: str) -> list[int]:
+        """The ids of a new word. One that is in lower case and normal form already is only split, and
+        pieces met before are looked up."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            pieces = plain.groups()
+        elif word != word.lower() or not is_normalized("NFC", word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        ids = []
+        for piece in pieces:
+            if piece not in self.pieces:
+                self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
+            ids += self.pieces[piece]
+        return ids
+
     def _encode_new(self) -> None:
         words, self.numbers.new = self.numbers.new, []
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(i, "<u4") for i in found)])
+        found = [self._word(w.decode()) for w in words]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4")])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in found], dtype=np.int64)])
 
     def _numbers(self, text: str | None) -> np.ndarray | None:
@@ -87,7 +107,6 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return WordEncoder(definition)
 
 
@@ -107,7 +126,10 @@ class WordTokenizer:
 
         @pandas_udf("binary")
         def packed(texts: pd.Series) -> pd.Series:
-            return pd.Series([ids.tobytes() for ids in _encoder(definition.value).encode(texts.tolist())], dtype=object)
+            encoder, out = _encoder(definition.value), []
+            for i in range(0, len(texts), _TEXTS_AT_ONCE):
+                out += [ids.tobytes() for ids in encoder.encode(texts[i : i + _TEXTS_AT_ONCE].tolist())]
+            return pd.Series(out, dtype=object)
 
         return packed(text)
 
@@ -133,18 +155,21 @@ def _to_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block()
 
 
-def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", ids: str = "ids") -> None:
+def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", column: str = "ids", encode: Callable[[Column], Column] | None = None) -> None:
     """Write the packed ids of every row to the new folder `path`, in ascending order of `doc_id`.
 
-    Rows without a `doc_id` come first, rows that share one are ordered by their ids, and NULL ids are
-    none. An empty table gives files without blocks. Other columns are not stored. `docs` is computed
-    once: dividing the rows by range reads them twice, so they are written down before.
+    `column` holds the ids, or what `encode` makes them from, such as texts. The rows are put in order
+    before they are encoded, so that only the texts are shuffled and each is encoded once.
+    Rows without a `doc_id` come first, the order of rows that share one follows from their `column`, and
+    NULL ids are none. An empty table gives files without blocks. Other columns are not stored.
     """
-    rows = materialize(docs.select(F.col(doc_id).alias("doc"), F.col(ids).alias("packed")), "unordered-ids")
-    ordered = rows.repartitionByRange("doc", F.xxhash64("packed")).sortWithinPartitions("doc", "packed")
-    doc_type = rows.schema["doc"].dataType.simpleString()
+    content = F.xxhash64(column)
+    ordered = docs.repartitionByRange(F.col(doc_id), content).sortWithinPartitions(F.col(doc_id), content)
+    packed = encode(F.col(column)) if encode else F.col(column)
+    placed = ordered.select(F.spark_partition_id().alias("shard"), F.col(doc_id).alias("doc"), packed.alias("packed"))
+    doc_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"shard int, first long, n_ids long, docs array<{doc_type}>, lengths array<long>, block binary"
-    ordered.select(F.spark_partition_id().alias("shard"), "doc", "packed").mapInPandas(_to_blocks, schema).write.parquet(path)
+    placed.mapInPandas(_to_blocks, schema).write.parquet(path)
 
 
 def _from_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,8 +186,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     `write_ids` wrote to `path`. A damaged block ends the job."""
     blocks = spark.read.parquet(path)
     doc_type = blocks.schema["docs"].dataType.elementType.simpleString()
-    # One row per file, however many documents it holds.
+    # One row of two numbers per file, however many documents it holds: small enough to broadcast.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
     before = shards.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
-    placed = blocks.join(before, "shard").select((F.col("before") + F.col("first")).alias("first"), "docs", "lengths", "block")
+    placed = blocks.join(F.broadcast(before), "shard").select((F.col("before") + F.col("first")).alias("first"), "docs", "lengths", "block")
     return placed.mapInPandas(_from_blocks, f"doc_id {doc_type}, start long, ids binary")

@@ -63,9 +63,8 @@ def test_id_files_keep_order_and_odd_rows(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, ids binary, shard string")
     tokenids.write_ids(docs, str(tmp_path / "ids"))
     got = sorted(tokenids.read_ids(spark, str(tmp_path / "ids")).collect(), key=lambda r: (r.start, r.doc_id is not None, r.doc_id or 0, len(r.ids)))
-    want = sorted(((i, p or b"") for i, p, _ in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
-    assert [r.doc_id for r in got] == [i for i, _ in want]
-    assert sorted((r.doc_id or 0, bytes(r.ids)) for r in got) == sorted((i or 0, p) for i, p in want)
+    assert [r.doc_id for r in got] == sorted((i for i, _, _ in rows), key=lambda i: (i is not None, i or 0))
+    assert sorted((r.doc_id or 0, bytes(r.ids)) for r in got) == sorted((i or 0, p) for i, p in ((i, p or b"") for i, p, _ in rows))
     assert [r.start for r in got] == [sum(len(r.ids) // 4 for r in got[:i]) for i in range(len(got))]
     tokenids.write_ids(docs.limit(0), str(tmp_path / "none"))
     assert tokenids.read_ids(spark, str(tmp_path / "none")).collect() == []
