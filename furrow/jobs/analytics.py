@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import asof, cleaning, ids, landing, loads, names, outages, profiling, series, slices, totals
+from furrow.operators import asof, cleaning, dependencies, ids, landing, loads, names, outages, profiling, series, slices, totals
 from furrow.profile import DEFAULT_PROFILE
 from furrow.schema import STAGED_COLUMNS
 from furrow.sources import responses as resp
@@ -293,3 +293,18 @@ def similar_commodity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commodity names that are probably misspellings of each other, split over two keys."""
     t = FeedTables(spark, tables_dir)
     return names.similar_names([t.staged(), t.responses()], t.staged())
+
+
+def field_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which staged fields determine others, as a basis for keys, lookup tables and data checks."""
+    return dependencies.field_dependencies(FeedTables(spark, tables_dir).staged())
+
+
+def frequent_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frequent values of all staged fields: defaults, hot values and skew."""
+    return profiling.frequent_field_values(FeedTables(spark, tables_dir).staged())
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each forecast of a season was from the final annual figure."""
+    return series.forecast_accuracy(FeedTables(spark, tables_dir).landing())

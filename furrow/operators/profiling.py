@@ -67,6 +67,29 @@ def approx_distinct_values(staged: DataFrame, lg_config_k: int = 12) -> DataFram
     )
 
 
+def frequent_field_values(staged: DataFrame, min_share: float = 0.01, tracked: int = 4096) -> DataFrame:
+    """The frequent values of every observation field, over non-placeholder rows: `field`, `value`
+    and `approx_rows`.
+
+    One frequent-items sketch per field counts in every task and merges; it holds at most a few times
+    `tracked` values, whatever the number of rows or of distinct values. With the defaults a count is off
+    by less than 0.1% of the rows. Listed are values with an estimate of three quarters of `min_share`
+    or more: every value that `min_share` of the rows hold, and none that fewer than half as many hold.
+    Empty text is a value, NULL is not.
+    """
+    pairs = staged.where(~is_placeholder()).select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in OBSERVATION_FIELDS])).alias("_p")
+    ).select("_p.*")
+    # So many values at most can reach the estimate.
+    top = F.expr(f"approx_top_k(value, {int(2 / min_share)}, {tracked})")
+    found = pairs.groupBy("field").agg(F.count(F.lit(1)).alias("_n"), top.alias("_top"))
+    return (
+        found.select("field", "_n", F.explode("_top").alias("_t"))
+        .where(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.col("_n") * (0.75 * min_share)))
+        .select("field", F.col("_t.item").alias("value"), F.col("_t.count").alias("approx_rows"))
+    )
+
+
 def field_null_profile(staged: DataFrame) -> DataFrame:
     """Per observation field, over non-placeholder rows: rows, NULLs and blank texts."""
     rows = staged.where(~is_placeholder())

@@ -181,3 +181,33 @@ def approx_value_quantiles(landing: DataFrame, accuracy: int = 10_000) -> DataFr
             F.col("_q")[1].cast("float").alias("p90"),
         )
     )
+
+
+# What a reference period is called for the final figure of a year, and how forecasts of it are.
+FINAL_PERIOD, FORECAST_START, FORECAST_END = "YEAR", "YEAR - ", " FORECAST"
+
+
+def forecast_accuracy(landing: DataFrame) -> DataFrame:
+    """How far forecasts were from the final annual figure: `short_desc`, `forecast` (its reference
+    period), `n_figures`, `mean_pct_error` and `mean_abs_pct_error`.
+
+    Both sides are the latest revision with a finite value. Figures without a final value, or with a
+    final value of 0, have no relative error and are left out, as are rows without a year.
+    """
+    period, value = F.col("reference_period_desc"), F.col("value").cast("double")
+    is_forecast = period.startswith(FORECAST_START) & period.endswith(FORECAST_END)
+    figure = [c for c in SERIES_YEAR_KEY if c != "reference_period_desc"]
+    usable = landing.where(F.col("year").isNotNull() & (F.abs(value) < float("inf")) & ((period == FINAL_PERIOD) | is_forecast))
+    latest = usable.groupBy(*figure, "reference_period_desc").agg(_latest_revision(None, value.alias("value"))["value"].alias("value"))
+    # A figure has one row per period here, so its forecasts are a handful.
+    figures = latest.groupBy(*figure).agg(
+        F.max(F.when(period == FINAL_PERIOD, F.col("value"))).alias("final"),
+        F.collect_list(F.when(period != FINAL_PERIOD, F.struct(period.alias("forecast"), "value"))).alias("_forecasts"),
+    )
+    error = 100 * (F.col("_f.value") - F.col("final")) / F.col("final")
+    return (
+        figures.where("final <> 0").select("short_desc", "final", F.explode("_forecasts").alias("_f"))
+        .select("short_desc", "_f.forecast", error.alias("error"))
+        .groupBy("short_desc", "forecast")
+        .agg(F.count(F.lit(1)).alias("n_figures"), F.avg("error").alias("mean_pct_error"), F.avg(F.abs("error")).alias("mean_abs_pct_error"))
+    )

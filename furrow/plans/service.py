@@ -16,7 +16,7 @@ from furrow.operators.loads import TO_FETCH, precheck
 from furrow.operators.slices import slice_grid
 from furrow.plans.refresh import full_refresh
 from furrow.profile import DEFAULT_PROFILE, FeedProfile
-from furrow.schema import DOMAIN_SCHEMA
+from furrow.schema import DOMAIN_SCHEMA, RECORD_MEMBERS
 from furrow.sources.live import FetchPolicy, Transport, fetch_slices, fetch_with_retries, http_transport
 from furrow.sources.tables import FeedTables
 
@@ -44,6 +44,22 @@ def field_lists(spark: SparkSession, connect: Connect, policy: FetchPolicy = Fet
     return spark.createDataFrame(rows, DOMAIN_SCHEMA)
 
 
+def value_list_requests(spark: SparkSession, fields: Sequence[str] = RECORD_MEMBERS) -> DataFrame:
+    """Requests for the service's list of values of each field: `endpoint`, `terms`."""
+    unknown = sorted(set(fields) - set(RECORD_MEMBERS))
+    if unknown:
+        raise ValueError(f"the service has no fields {unknown}")
+    return spark.createDataFrame([(FIELD_VALUES, {"param": f}) for f in fields], "endpoint string, terms map<string,string>")
+
+
+def record_requests(choices: DataFrame, **terms: str) -> DataFrame:
+    """A request for the records of every row of `choices`, whose columns are named like fields of the
+    service, with further `terms` that all requests share. NULL leaves a field open."""
+    own = [x for c in choices.columns for x in (F.lit(c), F.col(c).cast("string"))]
+    shared = [F.lit(x) for pair in terms.items() for x in pair]
+    return choices.select(F.lit(RECORDS).alias("endpoint"), F.create_map(*own, *shared).alias("terms"))
+
+
 def plan_slices(tables: FeedTables, profile: FeedProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every slice the service could have, with its count and whether to fetch it."""
     return precheck(slice_grid(tables.domains(), profile.start_year), tables.counts(), profile)

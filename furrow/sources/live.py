@@ -138,3 +138,36 @@ def fetch_slices(
         .repartition(policy.tasks)
         .mapInPandas(run, FETCH_SCHEMA)
     )
+
+
+TERMS_SCHEMA = T.StructType(
+    [
+        T.StructField("endpoint", T.StringType(), True),
+        T.StructField("terms", T.MapType(T.StringType(), T.StringType()), True),
+        T.StructField("attempt", T.IntegerType(), True),
+        T.StructField("status", T.IntegerType(), True),
+        T.StructField("body", T.StringType(), True),
+        T.StructField("fetched_at", T.TimestampType(), True),
+    ]
+)
+
+
+def fetch_by_terms(requests: DataFrame, connect: Callable[[str], Transport], policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """One row per attempt for every row of `requests`: an `endpoint` and a map of `terms`, which the
+    service takes as field equals value. Terms without a value are left out; a request needs no terms.
+
+    `connect` gives the transport of an endpoint and runs on the executors.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transports: dict[str, Transport] = {}
+        for batch in batches:
+            for endpoint, terms in zip(batch["endpoint"], batch["terms"], strict=True):
+                if endpoint not in transports:
+                    transports[endpoint] = connect(endpoint)
+                params = {field: value for field, value in dict(terms or {}).items() if value is not None}
+                for attempt in fetch_with_retries(transports[endpoint], params, policy):
+                    yield pd.DataFrame([(endpoint, params, *attempt)], columns=TERMS_SCHEMA.fieldNames()).astype({"attempt": "int32", "status": "Int32"})
+
+    return requests.select("endpoint", "terms").repartition(policy.tasks).mapInPandas(run, TERMS_SCHEMA)

@@ -11,9 +11,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from furrow.operators.slices import ingest_records
+from furrow.plans.service import record_requests, value_list_requests
 from furrow.schema import RESPONSE_SCHEMA
 from furrow.session import run_folder
-from furrow.sources.live import FetchPolicy, fetch_slices, fetch_with_retries, http_transport
+from furrow.sources.live import FetchPolicy, fetch_by_terms, fetch_slices, fetch_with_retries, http_transport
 from furrow.sinks.staging import StagingTable
 from furrow.streaming.jobs import run_status_windows, run_stream_ingest
 
@@ -54,6 +55,23 @@ def test_fetched_slices_can_be_staged_in_any_time_zone(spark):
     assert [(r.commodity_desc, r.reason) for r in rejects.collect()] == [("RICE", "failed")]
 
 
+def test_requests_by_any_terms(spark):
+    def connect(endpoint):
+        """A made-up service that repeats what it was asked."""
+        return lambda params: (200, json.dumps([endpoint, params], sort_keys=True))
+
+    choices = spark.createDataFrame([("HAY & HAYLAGE", 2020), ("CORN", None)], "commodity_desc string, year int")
+    asked = value_list_requests(spark, ["Value", "zip_5"]).unionByName(record_requests(choices, state_alpha="IA"))
+    rows = fetch_by_terms(asked, connect, FetchPolicy(tasks=2)).collect()
+    assert sorted(r.body for r in rows) == sorted(json.dumps(x, sort_keys=True) for x in [
+        ["get_param_values", {"param": "Value"}], ["get_param_values", {"param": "zip_5"}],
+        ["api_GET", {"commodity_desc": "HAY & HAYLAGE", "year": "2020", "state_alpha": "IA"}], ["api_GET", {"commodity_desc": "CORN", "state_alpha": "IA"}],
+    ])
+    assert all((r.attempt, r.status) == (1, 200) and json.loads(r.body) == [r.endpoint, r.terms] for r in rows)
+    with pytest.raises(ValueError):
+        value_list_requests(spark, ["nothing"])
+
+
 class Reply(io.BytesIO):
     """A made-up answer, which breaks off while it is read if `error` is given."""
 
