@@ -25,12 +25,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 1 << 16
 # No match of the pattern goes on from a visible character into a blank, so a text can be cut there.
 _SAFE_CUT = re.compile(r"\S(?= )")
+# Runs of blanks (Unicode's White_Space) on which the pattern, which looks back from their end, takes too much memory.
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PART_CHARS)
+ONE_PIECE = r"(?s).+"
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> list[str]:
@@ -45,9 +48,17 @@ def safe_parts(text: str, size: int = PART_CHARS) -> list[str]:
     return [*parts, text[start:]]
 
 
-def encode_text(text: str | None, encoding: tiktoken.Encoding, part_chars: int = PART_CHARS) -> bytes:
-    ids = [np.asarray(encoding.encode_ordinary(p), dtype="<u4") for p in safe_parts(text or "", part_chars)]
-    return b"".join(i.tobytes() for i in ids)
+def encode_text(text: str | None, ranks: bytes, part_chars: int = PART_CHARS) -> bytes:
+    """Packed ids of `text`. Of a run of blanks, the pattern takes all but the last as one match, or all
+    at the end of a text; very long runs are encoded as that match, without the pattern."""
+    text, done, ids = text or "", 0, []
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [_encoding(ranks).encode_ordinary(p) for p in safe_parts(text[done : run.start()], part_chars)]
+        ids.append(_encoding(ranks, ONE_PIECE).encode_ordinary(text[run.start() : end]))
+        done = end
+    ids += [_encoding(ranks).encode_ordinary(p) for p in safe_parts(text[done:], part_chars)]
+    return b"".join(np.asarray(i, dtype="<u4").tobytes() for i in ids)
 
 
 class Codec:
@@ -67,8 +78,7 @@ class Codec:
 
         @pandas_udf("binary")
         def ids(texts: pd.Series) -> pd.Series:
-            encoding = _encoding(ranks.value)
-            return pd.Series([encode_text(t, encoding) for t in texts], dtype=object)
+            return pd.Series([encode_text(t, ranks.value) for t in texts], dtype=object)
 
         return ids(text)
 

@@ -83,6 +83,18 @@ def test_token_ids_are_those_of_the_library_and_decode_exactly(spark):
     assert "".join(bpe.safe_parts(texts[-1], 50)) == texts[-1]
 
 
+def test_very_long_runs_of_blanks_are_encoded_as_the_pattern_takes_them():
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE), "rb").read()
+    encoding = bpe._encoding(ranks)
+    blanks = lambda n: "".join(random.Random(n).choices(" \n\t\u3000", k=n))
+    for n in (bpe.PART_CHARS - 1, bpe.PART_CHARS, bpe.PART_CHARS + 1):
+        for text in (blanks(n), f"{blanks(n)}a b", f"a{blanks(n)}'s", f"x \x1c{blanks(n)} y{blanks(n)}\n1", f"a{blanks(n)} "):
+            assert np.frombuffer(bpe.encode_text(text, ranks), "<u4").tolist() == encoding.encode_ordinary(text)
+    for blank in " \n":
+        text = f"a{blank * 2_000_000}b"
+        assert encoding.decode_bytes(np.frombuffer(bpe.encode_text(text, ranks), "<u4").tolist()) == text.encode()
+
+
 def test_targets_follow_weights_up_to_the_limit():
     sizes = {"a": 100, "b": 100, None: 1000, "c": 0}
     targets = mixing.source_targets(sizes, mixing.repeating_weights(list(sizes)), 1800, 2)
