@@ -78,7 +78,7 @@ def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document when strings that occur elsewhere too are removed."""
-    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("repeats.kept")).alias("n_removed"),

@@ -216,18 +216,20 @@ def _cut(octets: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["first", "after", "kept"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH) -> DataFrame:
-    """All rows of `docs` with a column `repeats`: `kept` (the bytes of the UTF-8 text that stay,
+def remove_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH, result: str = "repeats") -> DataFrame:
+    """All rows of `docs` with a column named `result`: `kept` (the bytes of the UTF-8 text that stay,
     joined), `first` and `after` (where each removed run starts and what follows it, in order).
 
     A byte is removed when a string of `length` bytes that covers it also starts anywhere else in the
     corpus, in the same text too; strings never cross texts and are judged on the input. All copies
     go, the first one included. A NULL text is empty; texts shorter than `length` stay whole. Repeated
     rows are texts of their own, and so remove each other. An empty table gives an empty result. Other
-    columns stay as they are.
+    columns stay as they are, but for one named `result`, which is replaced.
     """
     octets = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), octets.alias("octets"))
     spans = repeated_spans(plain, length).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    here = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash"))
-    return docs.join(spans, here, "left").select(*(docs[c] for c in docs.columns), _cut(octets, F.col("_spans")).alias("repeats"))
+    here = docs[doc_id].cast("long").eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text]) == spans["_hash"])
+    octets = F.encode(F.coalesce(docs[text], F.lit("")), "UTF-8")
+    others = [docs[c] for c in docs.columns if c.lower() != result.lower()]
+    return docs.join(spans, here, "left").select(*others, _cut(octets, spans["_spans"]).alias(result))

@@ -54,6 +54,14 @@ def test_repeats_are_removed_to_the_byte(spark, array_bytes, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_repeats_of_a_table_with_columns_of_the_same_names(spark):
+    rows = [(1, "a" * 200, 5, 6, 7), (2, "b" + "a" * 200, 8, 9, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Repeats int, _id int, _spans int")
+    cut = repeats.remove_repeats(docs, "doc_id", "text", result="cut").collect()
+    assert sorted((r.doc_id, r.text, r.Repeats, r._id, r._spans, bytes(r.cut.kept)) for r in cut) == [(*rows[0], b""), (*rows[1], b"b")]
+    assert repeats.remove_repeats(docs, "doc_id", "text").columns == ["doc_id", "text", "_id", "_spans", "repeats"]
+
+
 def test_anchors_do_not_depend_on_how_long_texts_are_cut(monkeypatch):
     rng = np.random.default_rng(6)
     text = rng.integers(97, 123, 50_000).astype(np.uint8).tobytes()
