@@ -58,9 +58,10 @@ def _kept_text(text: Column, first: Column, after: Column) -> Column:
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents without the long strings that occur elsewhere too. A character of which a cut
     leaves only some bytes goes with it."""
-    cut = repeats.remove_repeats(docs, "doc_id", "text")
-    rest = _kept_text(F.col("text"), F.col("repeats.first"), F.col("repeats.after"))
-    return _sized(cut.withColumn("text", F.when(F.size("repeats.first") > 0, rest).otherwise(F.col("text"))), docs.columns)
+    name = "_repeats" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    cut = repeats.remove_repeats(docs, "doc_id", "text", result=name)
+    rest = _kept_text(F.col("text"), F.col(f"{name}.first"), F.col(f"{name}.after"))
+    return _sized(cut.withColumn("text", F.when(F.size(f"{name}.first") > 0, rest).otherwise(F.col("text"))), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
