@@ -23,9 +23,11 @@ from furrow.llm.storage import materialize
 
 K1, B = 1.2, 0.75
 TOP_K = 10
-SHARD_DOCS, QUERY_BLOCK = 32_768, 16_384
+SHARD_DOCS, QUERY_BLOCK = 16_384, 16_384
 # Words whose impacts are held for every document of a shard, and queries scored at once.
 DENSE_WORDS, SCORED_QUERIES = 512, 128
+# What adding up to `DENSE_WORDS` positive 32-bit floats can be off by, as a share of the sum.
+ROUNDING = 1e-4
 _WORD = re.compile(r"\w+")
 _FLUSH_WORDS = 500_000
 
@@ -113,13 +115,14 @@ class ShardIndex:
     def close(self) -> None:
         """Sort the postings by word too, and lay out those of the most common words as a matrix."""
         self.words, docs, self.impacts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
-        self.parts, self.doc_ids = [], np.array(self.ids, np.int64)
+        self.parts.clear()
+        self.doc_ids = np.array(self.ids, np.int64)
         self.doc_starts = np.searchsorted(docs, np.arange(len(self.ids) + 1))
         held = np.bincount(self.words, minlength=len(self.numbers))
         common = np.argsort(-held, kind="stable")[:DENSE_WORDS]
         self.row = np.full(len(self.numbers), -1)
         self.row[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(self.ids)))
+        self.dense = np.zeros((len(common), len(self.ids)), np.float32)
         row = self.row[self.words]
         self.dense[row[row >= 0], docs[row >= 0]] = self.impacts[row >= 0]
         rare = np.flatnonzero(row < 0)
@@ -129,8 +132,8 @@ class ShardIndex:
 
     def scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The score of every document (columns) for every query (rows), each given by the numbers
-        and the weights of its words."""
-        scores, dense = np.zeros((len(queries), len(self.ids))), np.zeros((len(queries), len(self.dense)))
+        and the weights of its words; as 32-bit floats, exact to `ROUNDING` of their value."""
+        scores, dense = np.zeros((len(queries), len(self.ids)), np.float32), np.zeros((len(queries), len(self.dense)), np.float32)
         for i, (words, weights) in enumerate(queries):
             row = self.row[words]
             dense[i, row[row >= 0]] = weights[row >= 0]
@@ -145,7 +148,7 @@ class ShardIndex:
         """Ids and scores of the k best documents for each query; equal scores go by id."""
         weight = np.zeros(len(self.numbers))
         for (words, weights), scores in zip(queries, self.scores(queries), strict=True):
-            least = np.partition(scores, -k)[-k] - 1e-9 if k < len(scores) else 0.0
+            least = np.partition(scores, -k)[-k] * (1 - 2 * ROUNDING) if k < len(scores) else 0.0
             docs = np.flatnonzero((scores >= least) & (scores > 0))
             # Added up word by word in the same order everywhere, so that equal documents of any shard tie.
             sizes = self.doc_starts[docs + 1] - self.doc_starts[docs]
@@ -189,7 +192,7 @@ def _search_shards(mean_length: float, k: int):
                         # Words are numbered in alphabetical order, so that it is the same in every shard.
                         ordered = {w: i for i, w in enumerate(sorted(numbers))}
                         place = np.array([ordered[w] for w in numbers], np.int32)
-                        index = ShardIndex(ordered, mean_length)
+                        index, numbers = ShardIndex(ordered, mean_length), {}
                     index.add(texts["doc_id"].tolist(), texts["text"].tolist())
         yield from answer()
 
