@@ -30,36 +30,56 @@ def _rendered(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit(ROLE_END), text, F.lit(END))
 
 
+def estimated_tokens(role: Column, text: Column) -> Column:
+    return (F.ceil((F.octet_length(role) + F.octet_length(text)) / 4) + 4).cast("long")
+
+
 def format_conversations(
     turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
     window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS,
 ) -> DataFrame:
     """One row per window: `conv_id`, `window`, `formatted`, `n_repeated`, `targets`.
 
-    A turn belongs to the window in which its first token falls, counted over the conversation in
-    steps of what `window_tokens` leaves beside the history; a turn is never cut, so a very long one
-    makes its window longer. A token is taken as four characters. Later windows start with the
-    conversation's opening system turn and with the turns that begin within `history_tokens` before
-    the window: `n_repeated` turns in all. `targets` lists start and length, in characters of
-    `formatted`, of the assistant texts that are not repeated.
+    No window has more than `window_tokens`, unless a single turn has; turns are never cut. A token is
+    taken as four bytes of UTF-8, and each turn has four more. A turn that needs over half of what the
+    system turn and the history leave has a window of its own. The turns between two of those go into
+    windows by their prefix sums, in steps of that half, so that the last turn of a step fits too.
+
+    Later windows start with the conversation's opening system turn, if that needs at most a quarter of
+    a window (and doesn't take the room of a turn that fits alone), and with the turns that begin within `history_tokens` before the window, as far as there
+    is room: `n_repeated` turns in all. `targets` lists start and length, in characters of `formatted`,
+    of the assistant texts that are not repeated.
 
     Turns go by number, then role and text; those without a number come last. A NULL role or text is
     empty. Repeated rows are turns of their own. Rows with a NULL `conv_id` form one conversation.
     An empty table gives an empty result; other columns are not read.
     """
-    stride = max(1, window_tokens - history_tokens)
     rows = turns.select(
         F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), escape(F.coalesce(F.col(role), F.lit(""))).alias("role"), escape(F.coalesce(F.col(text), F.lit(""))).alias("text")
     )
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    tokens = F.ceil(F.length("text") / 4) + 4
-    opening = (F.col("n") == 1) & (F.col("role") == "system")
+    so_far = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy("conv_id").orderBy("before").rangeBetween(0, history_tokens)
+    last = lambda c: F.lag(c).over(Window.partitionBy("conv_id").orderBy("n"))
+    opening = (F.col("n") == 1) & (F.col("role") == "system") & (F.col("tokens") <= window_tokens / 4)
+    tokens, system_tokens = F.col("tokens"), F.coalesce(F.first(F.when(opening, F.col("tokens")), True).over(so_far), F.lit(0))
+    room = F.col("room")
     placed = (
-        rows.select("*", F.row_number().over(order).alias("n"), (F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, 0)) - tokens).alias("before"))
-        .withColumn("own", F.floor(F.col("before") / stride))
-        .withColumn("system", F.first(F.when(opening, F.col("text"))).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("until", F.when(opening, F.col("own")).otherwise(F.floor((F.col("before") + history_tokens) / stride)))
-        .withColumn("window", F.explode(F.sequence("own", "until")))
+        rows.select("*", estimated_tokens(F.col("role"), F.col("text")).alias("tokens"), F.row_number().over(order).alias("n"))
+        .withColumn("before", F.sum("tokens").over(so_far) - tokens)
+        .withColumn("room", window_tokens - system_tokens)
+        .withColumn("large", tokens * 2 > F.greatest(room - history_tokens, F.lit(2)))
+        .withColumn("n_large", F.count_if("large").over(so_far))
+        .withColumn("since", F.col("before") - F.coalesce(F.max(F.when(F.col("large"), F.col("before") + tokens)).over(so_far), F.lit(0)))
+        .withColumn("step", F.when(F.col("large"), -1).otherwise(F.floor(F.col("since") * 2 / F.greatest(room - history_tokens, F.lit(2)))))
+        .withColumn("opens", (F.col("n") == 1) | (F.col("n_large") != last("n_large")) | (F.col("step") != last("step")))
+        .withColumn("own", F.count_if("opens").over(so_far) - 1)
+        .withColumn("system", F.when(~F.col("large") | ~tokens.between(room + 1, window_tokens), F.first(F.when(opening, F.col("text")), True).over(so_far)))
+        # How far back the history of the window reaches that this turn opens.
+        .withColumn("reach", F.when(F.col("large"), F.least(room - tokens, F.lit(history_tokens))).otherwise(history_tokens))
+        .withColumn("next", F.collect_list(F.when(F.col("opens"), F.struct("own", (F.col("before") - F.col("reach")).alias("since")))).over(ahead))
+        .withColumn("next", F.filter("next", lambda w: ~opening & (w["own"] > F.col("own")) & (w["since"] <= F.col("before"))))
+        .withColumn("window", F.explode(F.concat(F.array("own"), F.col("next.own"))))
         .withColumn("repeated", F.col("window") > F.col("own"))
         .withColumn("rendered", _rendered(F.col("role"), F.col("text")))
     )
@@ -70,9 +90,8 @@ def format_conversations(
         placed.withColumn("target", target).groupBy("conv_id", "window")
         .agg(
             F.sort_array(F.collect_list(F.struct("n", "rendered"))).alias("parts"), F.sort_array(F.collect_list("target")).alias("targets"),
-            F.count_if("repeated").alias("n_history"), F.count_if(~F.col("repeated")).alias("n_own"), F.first("system", True).alias("system"), F.min("n").alias("first_n"),
+            F.count_if("repeated").alias("n_history"), F.first(F.when(~F.col("repeated"), F.col("system")), True).alias("system"), F.min("n").alias("first_n"),
         )
-        .where("n_own > 0")
         .withColumn("opens", F.when((F.col("first_n") > 1) & F.col("system").isNotNull(), _rendered(F.lit("system"), F.col("system"))).otherwise(""))
     )
     return windows.select(

@@ -1,6 +1,7 @@
 """Chat formatting and URL filters against plain versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -32,6 +33,20 @@ def test_turns_and_targets_read_back_from_small_windows(spark):
     assert all(r.n_repeated > 1 for r in windows.where("conv_id = 5 and window > 0").collect())
 
 
+def test_only_a_single_long_turn_exceeds_the_budget(spark):
+    rng = random.Random(2)
+    turns = [(conv, i, "system" if i == 0 and conv % 3 else ("user", "assistant")[i % 2], rng.choice("aé日") * int(rng.paretovariate(0.6) * 9 % 900)) for conv in range(40) for i in range(30)]
+    windows = chat.format_conversations(frame(spark, TURNS + turns), window_tokens=200, history_tokens=40).collect()
+    fill = []
+    for r in windows:
+        parts = [p.removesuffix(chat.END).replace(chat.ROLE_END, "") for p in r.formatted.split(chat.START)[1:]]
+        tokens = [-(-len(p.encode()) // 4) + 4 for p in parts]
+        assert sum(tokens) <= 200 or tokens[-1] > 200
+        fill.append(sum(tokens))
+    assert sum(fill) / len(fill) > 100
+    assert sum(r.n_repeated > 1 for r in windows) > 50
+
+
 def test_digests_of_conversations(spark):
     got = {r.conv_id: r for r in jobs.formatted_conversations(frame(spark)).collect()}
     own = [t for t in TURNS if t[0] == 1]
@@ -82,3 +97,20 @@ def test_pages_outside_the_blocked_folder_of_a_host_stay_allowed(spark):
     pages = spark.createDataFrame(list(enumerate(listed)), "page_id long, url string")
     out = {listed[r.page_id]: r.verdict for r in urls.filter_urls(pages, jobs.URL_RULES).collect()}
     assert {u for u, verdict in out.items() if ".com/en/" in u and verdict == "block"} == {"http://casino.example.com/en/"}
+
+
+def test_a_frequent_url_of_many_words_makes_one_rule(spark):
+    words = [f"{a}{b}" for a in "abcde" for b in "uvwxyz"]
+    listed = [f"http://shop.example.net/fr/{'-'.join(words)}"] * 50 + [f"http://news.example.net/en/{i}" for i in range(450)]
+    listed += [f"http://shop.example.com/en/{'-'.join(words)}", f"http://shop.example.com/en/{'-'.join(words[1:])}"]
+    pages = spark.createDataFrame(list(enumerate(listed)), "page_id long, url string")
+    out = {r.page_id: r for r in urls.filter_urls(pages, jobs.URL_RULES).collect()}
+    assert (out[500].verdict, out[500].mined_rule) == ("block", " ".join(sorted([*words, "shop"])))
+    assert (out[501].verdict, out[501].mined_rule) == ("allow", None)
+
+
+def test_folders_that_the_list_judges_make_no_rules(spark):
+    listed = [f"http://h{i % 7}.example.net/{folder}/{i}" for folder in ("es", "en") for i in range(200)] + [f"http://a.example.com/es/{i}" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(listed)), "page_id long, url string")
+    out = {r.page_id: r.verdict for r in urls.filter_urls(pages, jobs.URL_RULES).collect()}
+    assert {out[i] for i in range(400, 420)} == {"allow"}
