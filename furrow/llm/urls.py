@@ -6,7 +6,11 @@ rules that are frequent and confident enough judge the URLs on which the list is
 
 Where the list can only block, every word goes with blocked URLs, whatever it means. Blocked URLs are
 therefore examples only on hosts for which the list has an allow rule too, and the words of the list's
-own rules are left out.
+own rules are left out. So are the folders down to the depth of the list's paths: if the list allows only
+/en/, that says nothing about pages in /es/ elsewhere.
+
+The number of frequent combinations doubles with every word that a frequent URL adds. Words that occur in
+exactly the same examples are therefore mined as one, and a rule with them asks for all of them.
 """
 
 from __future__ import annotations
@@ -80,6 +84,22 @@ def named_tokens(rules: Sequence[Rule]) -> list[str]:
     return sorted({w for r in rules for w in re.split(r"[\W_]+", f"{r.host}/{r.path}".lower()) if w})
 
 
+def below_rules(rules: Sequence[Rule], path: Column) -> Column:
+    """What follows the folders that the deepest path of the list could name."""
+    depth = max((len([f for f in r.path.split("/") if f]) for r in rules), default=0)
+    return F.regexp_replace(path, rf"\A(/+[^/]*){{0,{depth}}}", "")
+
+
+def words_as_one(sets: DataFrame, least: float) -> DataFrame:
+    """`tokens` and `items` of every row of `sets`, which has distinct `tokens` and their number `n`. An
+    item is all the words, joined by blanks, that occur in the same rows, `least` times or more in all."""
+    each = sets.select("tokens", "n", F.xxhash64("tokens").alias("set"), F.explode("tokens").alias("token"))
+    where = each.groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("n_sets"), F.bit_xor("set").alias("sets")).where(F.col("n") >= least)
+    items = where.groupBy("n", "n_sets", "sets").agg(F.array_sort(F.collect_list("token")).alias("words"))
+    named = items.select(F.array_join("words", " ").alias("item"), F.col("words")[0].alias("token"))
+    return each.join(named, "token").groupBy("tokens").agg(F.collect_list("item").alias("items"))
+
+
 def lower_bound(share: Column, n: Column) -> Column:
     """The smallest true share (Wilson score) that fits `share` of `n` examples."""
     z = STANDARD_ERRORS
@@ -92,18 +112,20 @@ def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: fl
     Columns: `tokens`, `confidence`, `support`, `anchor` (the token by which the rule is looked up).
     The lower bound of a rule's confidence must exceed one half and the share of blocked URLs, so that
     a few chance hits make no rule.
-    A combination that contains a shorter rule says nothing new and is left out. At most
-    1 / `min_support` combinations of each kind are frequent, so the table stays small at any size.
+    A combination that contains a shorter rule says nothing new and is left out.
     """
     spark = labelled.sparkSession
-    baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED))).otherwise(F.col("tokens")).alias("items")).where(F.size("items") > 0)
-    n, n_blocked = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", _BLOCKED))).first()
+    n, n_blocked = labelled.agg(F.count("*"), F.count_if("blocked")).first()
     if not n:
         return spark.createDataFrame([], "tokens array<string>, confidence double, support double, anchor string")
+    items = words_as_one(labelled.groupBy("tokens").agg(F.count("*").alias("n")), min_support * n)
+    known = labelled.join(items, "tokens", "left").select("blocked", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    baskets = materialize(known.select(F.when(F.col("blocked"), F.array_append("items", F.lit(_BLOCKED))).otherwise(F.col("items")).alias("items")), "url-baskets")
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
     sure = lower_bound(F.col("confidence"), F.col("support") * n / F.col("confidence"))
+    words = F.array_sort(F.flatten(F.transform("antecedent", lambda item: F.split(item, " "))))
     rules = materialize(
-        found.where(F.array_contains("consequent", _BLOCKED) & (sure > max(0.5, n_blocked / n))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules"
+        found.where(F.array_contains("consequent", _BLOCKED) & (sure > max(0.5, n_blocked / n))).select(words.alias("tokens"), "confidence", "support"), "url-rules"
     )
     short = rules.select(F.col("tokens").alias("inner"))
     extended = rules.select("tokens", F.explode("tokens").alias("token")).join(short.select("inner", F.explode("inner").alias("token")), "token")
@@ -127,9 +149,9 @@ def filter_urls(
     judged = materialize(parsed.withColumn("by", judged_by(rules, host, path)).withColumn("tokens", url_tokens(host, path)), "url-judged")
     blocked = F.col("by.verdict") == "block"
     examples = judged.where(F.col("by").isNotNull() & (~blocked | may_be_allowed(rules, host)))
-    telling = F.array_except("tokens", F.array(*map(F.lit, named_tokens(rules))).cast("array<string>"))
+    telling = F.array_except(url_tokens(host, below_rules(rules, path)), F.array(*map(F.lit, named_tokens(rules))).cast("array<string>"))
     mined = mine_block_rules(examples.select(telling.alias("tokens"), blocked.alias("blocked")), min_support, min_confidence)
-    index = F.broadcast(mined.select("anchor", F.col("tokens").alias("needed"), "confidence"))
+    index = mined.select("anchor", F.col("tokens").alias("needed"), "confidence")
     open_sets = judged.where("by is null").select("tokens").distinct()
     matched = (
         open_sets.select("tokens", F.explode("tokens").alias("anchor")).join(index, "anchor")
