@@ -8,14 +8,15 @@ agree between shards and their best lists merge exactly.
 
 from __future__ import annotations
 
-import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,11 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def hashed(words: Iterable[str]) -> array:
+    """What Spark's `xxhash64` gives for each word, as unsigned numbers."""
+    return array("Q", [xxhash.xxh64_intdigest(w, 42) for w in words])
+
+
 def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Word counts by task; the row of word '' has the documents and their length in words."""
     counts: Counter[str] = Counter()
@@ -76,11 +82,12 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def weighted_words(queries: DataFrame, frequencies: DataFrame, stats: Statistics) -> DataFrame:
-    """All distinct words of each text with their rarity: `query_id`, `words`, `weights`. Rows whose
-    id is NULL or whose text has no words ask nothing."""
+    """All distinct words of each text with their rarity: `query_id`, `words` (64-bit hashes, which
+    take far less room in a task than texts), `weights`. Rows whose id is NULL or whose text has no words
+    ask nothing."""
     idf = F.log(1 + (stats.n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     listed = queries.where("query_id is not null").mapInPandas(_distinct_words, "query_id long, word string").distinct()
-    rated = listed.join(frequencies, "word").groupBy("query_id").agg(F.collect_list(F.struct("word", idf.alias("weight"))).alias("w"))
+    rated = listed.join(frequencies, "word").groupBy("query_id").agg(F.collect_list(F.struct(F.xxhash64("word").alias("word"), idf.alias("weight"))).alias("w"))
     return rated.select("query_id", F.col("w.word").alias("words"), F.col("w.weight").alias("weights"))
 
 
@@ -90,21 +97,24 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """Postings of the given words over the documents of one shard."""
+    """Postings of the given words (hashes in ascending order) over the documents of one shard. A word's
+    number is its place in that order."""
 
-    def __init__(self, numbers: dict[str, int], mean_length: float):
-        self.numbers, self.mean_length, self.ids, self.parts = numbers, mean_length, [], []
+    def __init__(self, vocabulary: np.ndarray, mean_length: float):
+        self.vocabulary, self.mean_length, self.ids, self.parts = vocabulary, mean_length, [], []
 
     def add(self, ids: list[int], texts: list[str | None]) -> None:
-        words, counts, sizes, long = [], [], [], []
+        words, counts, sizes, long = array("Q"), array("d"), [], []
         for text in texts:
             found = words_of(text)
             own = Counter(found)
-            words.extend([self.numbers.get(w, -1) for w in own])
+            words.extend(hashed(own))
             counts.extend(own.values())
             sizes.append(len(own))
             long.append(K1 * (1 - B + B * len(found) / self.mean_length))
-        words, n = np.array(words, np.int32), np.array(counts, np.float64)
+        asked, n = np.array(words).view(np.int64), np.array(counts)
+        words = np.minimum(np.searchsorted(self.vocabulary, asked), len(self.vocabulary) - 1).astype(np.int32)
+        words[self.vocabulary[words] != asked] = -1
         docs = np.repeat(np.arange(len(self.ids), len(self.ids) + len(sizes), dtype=np.int32), sizes)
         impacts = n * (K1 + 1) / (n + np.repeat(long, sizes))
         order = np.lexsort((words, docs))
@@ -118,9 +128,9 @@ class ShardIndex:
         self.parts.clear()
         self.doc_ids = np.array(self.ids, np.int64)
         self.doc_starts = np.searchsorted(docs, np.arange(len(self.ids) + 1))
-        held = np.bincount(self.words, minlength=len(self.numbers))
+        held = np.bincount(self.words, minlength=len(self.vocabulary))
         common = np.argsort(-held, kind="stable")[:DENSE_WORDS]
-        self.row = np.full(len(self.numbers), -1)
+        self.row = np.full(len(self.vocabulary), -1)
         self.row[common] = np.arange(len(common))
         self.dense = np.zeros((len(common), len(self.ids)), np.float32)
         row = self.row[self.words]
@@ -128,7 +138,7 @@ class ShardIndex:
         rare = np.flatnonzero(row < 0)
         rare = rare[np.argsort(self.words[rare], kind="stable")]
         self.rare_docs, self.rare_impacts = docs[rare], self.impacts[rare]
-        self.rare_starts = np.searchsorted(self.words[rare], np.arange(len(self.numbers) + 1))
+        self.rare_starts = np.searchsorted(self.words[rare], np.arange(len(self.vocabulary) + 1))
 
     def scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The score of every document (columns) for every query (rows), each given by the numbers
@@ -146,7 +156,7 @@ class ShardIndex:
 
     def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids and scores of the k best documents for each query; equal scores go by id."""
-        weight = np.zeros(len(self.numbers))
+        weight = np.zeros(len(self.vocabulary))
         for (words, weights), scores in zip(queries, self.scores(queries), strict=True):
             least = np.partition(scores, -k)[-k] * (1 - 2 * ROUNDING) if k < len(scores) else 0.0
             docs = np.flatnonzero((scores >= least) & (scores > 0))
@@ -164,7 +174,7 @@ def _search_shards(mean_length: float, k: int):
     """Over partitions sorted by (shard, query block), with the queries of each before its texts."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, queries, numbers, index = None, [], {}, None
+        key, queries, index = None, [], None
 
         def answer() -> Iterator[pd.DataFrame]:
             if index is None or not queries:
@@ -172,7 +182,7 @@ def _search_shards(mean_length: float, k: int):
             index.close()
             for i in range(0, len(queries), SCORED_QUERIES):
                 part = queries[i : i + SCORED_QUERIES]
-                found = list(index.top([(place[words], weights) for _, words, weights in part], k))
+                found = list(index.top([(np.searchsorted(index.vocabulary, words), weights) for _, words, weights in part], k))
                 yield pd.DataFrame({
                     "query_id": np.repeat([q[0] for q in part], [len(ids) for ids, _ in found]),
                     "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
@@ -182,17 +192,15 @@ def _search_shards(mean_length: float, k: int):
             for own, part in rows.groupby(["shard", "query_block"], sort=False):
                 if own != key:
                     yield from answer()
-                    key, queries, numbers, index = own, [], {}, None
+                    key, queries, index = own, [], None
                 asked = part["words"].notna()
                 for query_id, words, weights in part.loc[asked, ["query_id", "words", "weights"]].itertuples(index=False, name=None):
-                    queries.append((int(query_id), np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32), np.array(weights)))
+                    queries.append((int(query_id), np.array(words, np.int64), np.array(weights)))
                 texts = part.loc[~asked]
                 if len(texts) and queries:
                     if index is None:
-                        # Words are numbered in alphabetical order, so that it is the same in every shard.
-                        ordered = {w: i for i, w in enumerate(sorted(numbers))}
-                        place = np.array([ordered[w] for w in numbers], np.int32)
-                        index, numbers = ShardIndex(ordered, mean_length), {}
+                        # In ascending order, a word is added up at the same place in every shard.
+                        index = ShardIndex(np.unique(np.concatenate([words for _, words, _ in queries])), mean_length)
                     index.add(texts["doc_id"].tolist(), texts["text"].tolist())
         yield from answer()
 
