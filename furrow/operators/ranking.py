@@ -4,7 +4,7 @@ A plain `row_number() OVER (PARTITION BY g ORDER BY o)` sends every row of a gro
 When one group holds a large share of the table (one commodity, one series, many identical
 records) that task does most of the work. `rank_within` splits each group into buckets that are
 contiguous in the sort order, numbers the rows inside each bucket, and adds the size of all
-earlier buckets, which a small per-bucket table supplies. The result equals the plain window,
+earlier buckets, which a table of the buckets supplies. The result equals the plain window,
 row for row, while the largest task holds one bucket instead of one group.
 """
 
@@ -118,14 +118,15 @@ def rank_within(
         aggs.append(F.max(F.struct(*_sortable(keys), payload.alias("_payload")))["_payload"].alias("_last"))
     per_bucket = keyed.groupBy(*group_and_bucket).agg(*aggs)
 
-    # Offsets come from a window over the small per-bucket table, never over the rows.
+    # Offsets come from a window over the buckets of a group, never over its rows.
     w = Window.partitionBy(*gcols).orderBy(*[F.col(b).asc() for b in bucket_names])
     offsets = per_bucket.select(
         *group_and_bucket,
         (F.sum("_n").over(w) - F.col("_n")).alias("_offset"),
         *([F.lag("_last").over(w).alias("_before")] if previous else []),
     )
-    joined = keyed.join(offsets, on=group_and_bucket, how="inner")
+    # With small groups there are nearly as many buckets as rows, far more than a broadcast can hold.
+    joined = keyed.join(offsets.hint("merge"), on=group_and_bucket, how="inner")
 
     inner = Window.partitionBy(*group_and_bucket).orderBy(*[k.order() for k in keys])
     out = joined.withColumn("_pos", F.row_number().over(inner))

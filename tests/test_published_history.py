@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from furrow.operators import asof, series, totals
+from furrow.operators.ids import assign_row_ids
 from furrow.operators.outages import service_outages
 from furrow.operators.ranking import SortKey, last_before, order_buckets, rank_within
 from furrow.schema import RESPONSE_SCHEMA
@@ -25,6 +26,13 @@ def test_a_large_group_is_spread_over_many_buckets(spark):
     assert ranked.count() == 40_000 and wrong.isEmpty()
 
 
+# There are as many buckets as groups at least, and groups may be as many as rows.
+def test_the_table_of_buckets_is_never_broadcast(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("doc_id"), F.col("id").alias("v"))
+    plan = assign_row_ids(rows, ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 3_000])
 def test_last_value_before_each_row_of_the_whole_table(spark, n):
     rng = random.Random(n)
