@@ -48,13 +48,16 @@ def _sortable(keys: Sequence[SortKey]) -> list[Column]:
 def order_buckets(df: DataFrame, keys: Sequence[SortKey], n: int = MAX_BUCKETS) -> Column:
     """An integer that grows with `keys` and gives every bucket about the same share of all rows.
 
-    The limits are quantiles of a random sample of at most `SAMPLE_ROWS` keys, which is drawn here, in
-    one pass over the key columns. A bucket holds about 1/`n` of the table, so no group can hold
+    The limits are quantiles of a random sample of about `SAMPLE_ROWS` keys, which is drawn here, after
+    counting the rows. Only the sample leaves the tasks, however many there are. A bucket holds about 1/`n` of the table, so no group can hold
     more than that in one bucket, however many of the rows are its own. The limits only say where
     rows are computed, never what is computed.
     """
     position = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_sortable(keys))])
-    sample = df.select(position.alias("at")).orderBy(F.rand(0)).limit(SAMPLE_ROWS)
+    n_rows = df.count()
+    sample = df.select(position.alias("at"))
+    if n_rows > SAMPLE_ROWS:
+        sample = sample.sample(SAMPLE_ROWS / n_rows, seed=0)
     kind = sample.schema["at"].dataType
     drawn = sorted((r["at"] for r in sample.collect()), key=lambda r: tuple((v is not None, v) for v in r))
     limits = list(dict.fromkeys(drawn[i * len(drawn) // n] for i in range(1, n))) if len(drawn) >= 2 * n else []
