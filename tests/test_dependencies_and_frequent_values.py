@@ -1,6 +1,7 @@
 """Field dependencies and frequent values against plain counts on invented rows."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -36,6 +37,18 @@ def test_dependencies_equal_a_count_of_every_set(spark):
     assert dependencies.field_dependencies(frame.limit(0), 0.01, fields).isEmpty()
 
 
+def test_shuffled_groups_do_not_stay_on_disk(spark):
+    stored = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    rows = spark.createDataFrame([(str(i % 7), str(i % 5), str(i % 3)) for i in range(200)], "a string, b string, c string")
+    before = stored()
+    dependencies.field_dependencies(rows, 0.01, ["a", "b", "c"])
+    # Files are removed in the background.
+    until = time.time() + 10
+    while stored() > before and time.time() < until:
+        time.sleep(0.1)
+    assert stored() <= before
+
+
 def test_frequent_values_keep_their_error_bounds(spark):
     rng = random.Random(4)
     value = lambda i: rng.choice(["", " ", "A", "a"]) if i % 3 else None if i % 2 else str(rng.paretovariate(0.3))[:3]
