@@ -20,6 +20,10 @@ CHECKS = (
 )
 
 
+# Old rows that one task sorts in a merge; with 40 columns, some 700 bytes each.
+MERGE_ROWS = 250_000
+
+
 class LandingIntegrityError(RuntimeError):
     """A landing table breaks at least one of the load's guarantees."""
 
@@ -105,9 +109,13 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def upsert_by_id(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every new row, plus every old row whose id has no new row; rows are never mixed.
 
-    Idempotent: merging the same new rows into the result again gives the same table.
+    Idempotent: merging the same new rows into the result again gives the same table. A table too large
+    for the session's number of shuffle partitions is merged in more, so that a task's share stays the same.
     """
     new_ids = new.select(F.col("id").alias("_new_id"))
+    n_parts = -(-old.count() // MERGE_ROWS)
+    if n_parts > int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        old, new_ids = old.repartition(n_parts, "id"), new_ids.repartition(n_parts, "_new_id")
     kept_old = old.join(new_ids, F.col("id") == F.col("_new_id"), "left_anti")
     return new.select(*LANDING_COLUMNS).unionByName(kept_old.select(*LANDING_COLUMNS))
 

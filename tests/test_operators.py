@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from furrow.operators import landing as merges
 from furrow.operators.ids import assign_row_ids
 from furrow.operators.ranking import SortKey, rank_within
 from furrow.operators.slices import accepted_responses, ingest_records, record_schema_drift, slice_grid
@@ -20,6 +21,7 @@ from furrow.sources.live import FetchPolicy, fetch_with_retries
 from furrow.sources.responses import unnest_envelope
 from furrow.sources.tables import read_responses
 from furrow.profile import FeedProfile
+from tests.rows import landing
 
 
 @settings(max_examples=15, deadline=None)
@@ -196,3 +198,18 @@ def test_elements_that_are_no_records_are_counted_but_not_loaded(spark):
     assert accepted_responses(df).first().n_records == 4
     assert [r.reason for r in ingest_records(df)[1].collect()] == ["undecodable"]
     assert {r.n_records for r in record_schema_drift(df).collect()} == {1}
+
+
+def test_a_large_table_is_merged_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(merges, "MERGE_ROWS", 10)
+    old = landing(spark, [{"id": f"i{i}", "year": 2015} for i in range(200)])
+    new = landing(spark, [{"id": f"i{i}", "year": 2020} for i in range(150, 250)])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # large tables are not broadcast
+    try:
+        merged = merges.upsert_by_id(old, new)
+        assert {(r.id, r.year) for r in merged.collect()} == {(f"i{i}", 2015 if i < 150 else 2020) for i in range(250)}
+        assert merged.rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.set(threshold, before)
