@@ -133,8 +133,8 @@ def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Every text's token ids and an end id, written to compressed files and read back."""
     tokenizer = tokenids.WordTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE))
     path = run_folder(spark, "token-ids")
-    end = F.lit(END_ID.to_bytes(4, "little"))
-    tokenids.write_ids(_table(spark, tables_dir, "documents"), path, column="text", encode=lambda text: F.concat(tokenizer.encode(text), end))
+    end = END_ID.to_bytes(4, "little")
+    tokenids.write_ids(_table(spark, tables_dir, "documents"), path, column="text", encode=lambda texts: [ids + end for ids in tokenizer.pack(texts)])
     stored = tokenids.read_ids(spark, path)
     return stored.select("doc_id", "start", bpe.token_count(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -119,21 +119,33 @@ class WordTokenizer:
     def __init__(self, spark: SparkSession, file: str | Path):
         self._definition: Broadcast = spark.sparkContext.broadcast(Path(file).read_text())
 
+    def pack(self, texts: Sequence[str | None]) -> list[bytes]:
+        """What `encode` gives for a column, for a list of texts inside a task."""
+        encoder, out = _encoder(self._definition.value), []
+        for i in range(0, len(texts), _TEXTS_AT_ONCE):
+            out += [ids.tobytes() for ids in encoder.encode(texts[i : i + _TEXTS_AT_ONCE])]
+        return out
+
     def encode(self, text: Column) -> Column:
         """Packed ids of `text`, as unsigned 32-bit integers, without special tokens around them.
         NULL and empty texts give no ids."""
-        definition = self._definition
+        pack = self.pack
 
         @pandas_udf("binary")
         def packed(texts: pd.Series) -> pd.Series:
-            encoder, out = _encoder(definition.value), []
-            for i in range(0, len(texts), _TEXTS_AT_ONCE):
-                out += [ids.tobytes() for ids in encoder.encode(texts[i : i + _TEXTS_AT_ONCE].tolist())]
-            return pd.Series(out, dtype=object)
+            return pd.Series(pack(texts.tolist()), dtype=object)
 
         return packed(text)
 
 
+def _encoded(frames: Iterator[pd.DataFrame], encode: Callable[[Sequence], list[bytes]]) -> Iterator[pd.DataFrame]:
+    """The frames in small parts, so that few ids are held besides those of the open block."""
+    for frame in frames:
+        for i in range(0, len(frame), _TEXTS_AT_ONCE):
+            part = frame[i : i + _TEXTS_AT_ONCE]
+            yield part.assign(packed=pd.Series(encode(part["packed"].tolist()), part.index, dtype=object))
+
+
 def _to_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first, docs, parts, size = 0, [], [], 0
     shard = 0
@@ -155,21 +167,22 @@ def _to_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block()
 
 
-def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", column: str = "ids", encode: Callable[[Column], Column] | None = None) -> None:
+def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", column: str = "ids", encode: Callable[[Sequence], list[bytes]] | None = None) -> None:
     """Write the packed ids of every row to the new folder `path`, in ascending order of `doc_id`.
 
-    `column` holds the ids, or what `encode` makes them from, such as texts. The rows are put in order
-    before they are encoded, so that only the texts are shuffled and each is encoded once.
+    `column` holds the ids, or what `encode` makes them from, such as texts: it gets a list of values and
+    returns their packed ids. The rows are put in order before they are encoded, so that only the texts
+    are shuffled and each is encoded once, by the process that compresses its ids.
     Rows without a `doc_id` come first, the order of rows that share one follows from their `column`, and
     NULL ids are none. An empty table gives files without blocks. Other columns are not stored.
     """
     content = F.xxhash64(column)
     ordered = docs.repartitionByRange(F.col(doc_id), content).sortWithinPartitions(F.col(doc_id), content)
-    packed = encode(F.col(column)) if encode else F.col(column)
-    placed = ordered.select(F.spark_partition_id().alias("shard"), F.col(doc_id).alias("doc"), packed.alias("packed"))
+    placed = ordered.select(F.spark_partition_id().alias("shard"), F.col(doc_id).alias("doc"), F.col(column).alias("packed"))
+    to_blocks = (lambda frames: _to_blocks(_encoded(frames, encode))) if encode else _to_blocks
     doc_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"shard int, first long, n_ids long, docs array<{doc_type}>, lengths array<long>, block binary"
-    placed.mapInPandas(_to_blocks, schema).write.parquet(path)
+    placed.mapInPandas(to_blocks, schema).write.parquet(path)
 
 
 def _from_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -70,6 +70,13 @@ def test_id_files_keep_order_and_odd_rows(spark, tmp_path, monkeypatch):
     assert tokenids.read_ids(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_texts_are_encoded_where_their_ids_are_compressed(spark, tmp_path):
+    docs = spark.createDataFrame([(i, None if i == 3 else "ab" * i) for i in range(600)], "doc_id long, text string")
+    tokenids.write_ids(docs, str(tmp_path / "ids"), column="text", encode=lambda texts: [("?" if t is None else t).encode("utf-32-le") for t in texts])
+    got = {r.doc_id: bytes(r.ids).decode("utf-32-le") for r in tokenids.read_ids(spark, str(tmp_path / "ids")).collect()}
+    assert got == {i: "?" if i == 3 else "ab" * i for i in range(600)}
+
+
 def test_long_documents_and_many_blocks():
     import pandas as pd
 
