@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 
 from furrow.llm import bpe, jobs, licenses, mixing, quality, repeats, search
+from furrow.llm.storage import materialize
 from furrow.llm.suffixes import repeated_starts
 
 
@@ -202,6 +203,19 @@ def test_search_equals_scoring_every_document(spark, monkeypatch):
         assert {x[1] for x in own if x[2] > own[-1][2] + 1e-9} == {i for s, i in best if -s > -best[-1][0] + 1e-9}
 
 
+def test_search_stores_documents_and_queries_once(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(search, "materialize", lambda df, name: stored.setdefault(name, materialize(df, name)))
+    monkeypatch.setattr(search, "SHARD_DOCS", 7)
+    monkeypatch.setattr(search, "QUERY_BLOCK", 3)
+    docs = spark.createDataFrame([(i, f"all w{i % 9}") for i in range(100)], "doc_id long, text string")
+    found = search.search(docs, docs.where("doc_id % 5 = 0"), "doc_id", "text", "doc_id", "text", k=2)
+    assert found.count() == 20 * 2
+    assert stored["shards"].count() > 7 and stored["queries"].count() > 5
+    assert sum(len(r.doc_ids) // 8 for r in stored["shards"].collect()) == 100
+    assert sum(len(r.query_ids) // 8 for r in stored["queries"].collect()) == 20
+
+
 def test_digest_columns_of_the_round_trip(spark, data_root):
     row = jobs.bpe_round_trip(spark, f"{data_root}/sf0.001").where("doc_id = 1").first()
     text = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("doc_id = 1").first().text
