@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 
-LANES = 8192
+LANES = 1 << 15
 # Ids must be below this.
 MAX_ALPHABET = 1 << 21
 
@@ -27,6 +27,7 @@ _MARK = b"IDS1"
 _FREQUENCY_BITS, _WEIGHT_BITS = 22, 10
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _PAIR_BITS = 18
+_STEP_BITS = 7
 _TRUST = 7  # the most that a guess is trusted
 _SEEN = 32  # weight of one occurrence against that of an id not seen yet
 _WORD = np.uint64(16)
@@ -44,9 +45,10 @@ class _Guesses:
     def __init__(self, contexts: int):
         self.held = np.zeros(contexts, np.int32)
 
-    def learn(self, context: np.ndarray, held: np.ndarray, right: np.ndarray, ids: np.ndarray) -> None:
+    def learn(self, context: np.ndarray, held: np.ndarray, right: np.ndarray, fresh: np.ndarray) -> None:
+        """`fresh` is what to hold of the ids just coded when they take the place of a guess."""
         trust = held & _TRUST
-        wrong = np.where(trust > 1, held - (trust + 1 >> 1), (ids << 3) + 1)
+        wrong = np.where(trust > 1, held - (trust + 1 >> 1), fresh)
         self.held[context] = np.where(right, held + (trust < _TRUST), wrong)
 
 
@@ -66,7 +68,7 @@ class _Model:
     def _rank(self) -> None:
         """Cumulative frequencies, scaled to a fixed total with at least 1 for every id."""
         below = np.concatenate([[0], np.cumsum(self.counts)])
-        self.new, self.total = 0, int(below[-1])
+        self.new, self.total, self.starts = 0, int(below[-1]), None
         self.below = below * ((1 << _FREQUENCY_BITS) - len(self.counts)) // self.total + np.arange(len(below))
 
     def _weigh(self) -> None:
@@ -95,20 +97,37 @@ class _Model:
         swap = self.one > self.two
         low, high = np.where(swap, self.two, self.one), np.where(swap, self.one, self.two)
         of_low, of_high = np.where(swap, self.extra_two, self.extra_one), np.where(swap, self.extra_one, self.extra_two)
-        found = np.full(len(target), -1)
-        for guess, extra in ((low, of_low), (high, of_high)):
-            after = self.rest * self.below[guess + 1] + extra
-            inside = (target >= self.rest * self.below[guess]) & (target < after) & (found < 0)
-            found[inside] = guess[inside]
-            target = np.where(target >= after, target - extra, target)
-        open_ = np.flatnonzero(found < 0)
-        found[open_] = np.searchsorted(self.below, target[open_] // self.rest[open_], "right") - 1
-        return found
+        after = self.rest * self.below[low + 1] + of_low
+        is_low = (target >= self.rest * self.below[low]) & (target < after)
+        target = target - of_low * (target >= after)
+        after = self.rest * self.below[high + 1] + of_high
+        is_high = (target >= self.rest * self.below[high]) & (target < after)
+        target = target - of_high * (target >= after)
+        other = self._holder(np.minimum(target // self.rest, (1 << _FREQUENCY_BITS) - 1))
+        return np.where(is_low, low, np.where(is_high, high, other))
+
+    def _holder(self, sought: np.ndarray) -> np.ndarray:
+        """The last id that starts at or below each place in the frequencies."""
+        if self.starts is None:
+            # The last id at or below every place that is a multiple of a step.
+            steps = self.below[:-1] + (1 << _STEP_BITS) - 1 >> _STEP_BITS
+            self.starts = np.cumsum(np.bincount(steps, minlength=(1 << _FREQUENCY_BITS - _STEP_BITS) + 1)) - 1
+        step = sought >> _STEP_BITS
+        low, high = self.starts[step], self.starts[step + 1]
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            a, b = low[open_], high[open_]
+            middle = a + b + 1 >> 1
+            above = self.below[middle] <= sought[open_]
+            low[open_], high[open_] = a, b = np.where(above, middle, a), np.where(above, b, middle - 1)
+            open_ = open_[a < b]
+        return low
 
     def learn(self, ids: np.ndarray) -> None:
         one, two = self.one == ids, self.two == ids
-        self.after_one.learn(self.last, self.held_one, one, ids)
-        self.after_two.learn(self.pair, self.held_two, two, ids)
+        fresh = (ids << 3).astype(np.int32) + 1
+        self.after_one.learn(self.last, self.held_one, one, fresh)
+        self.after_two.learn(self.pair, self.held_two, two, fresh)
         outcome = np.maximum(two * 2, one)
         self.outcomes += np.bincount(self.situation * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
         self._weigh()

@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +28,13 @@ from tokenizers import Tokenizer
 from furrow.llm.rangecoder import decode_block, encode_block
 
 # A block ends with the first document that brings it to this many ids; a longer document is one block.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 22
 # Words a worker remembers before it starts afresh.
-KNOWN_WORDS = 1 << 18
-_TEXTS_AT_ONCE = 256
-# Letters, then marks: the two pieces into which the tokenizer splits such a word.
-_PLAIN_WORD = re.compile(r"([a-z]+)([.,;:!?)]*)")
+KNOWN_WORDS = 1 << 20
+_TEXTS_AT_ONCE = 1024
+# Letters, then marks: the two pieces into which the tokenizer splits such a word. In Latin-1, every
+# letter is in normal form.
+_PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class _Numbers(dict):
@@ -52,29 +54,31 @@ class WordEncoder:
 
     def __init__(self, definition: str, known_words: int = KNOWN_WORDS):
         self.tokenizer, self.known_words = Tokenizer.from_str(definition), known_words
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # How the model writes letters that are not ASCII.
+        self.written = {ord(c): split(c.lower())[0][0] for c in map(chr, range(0xC0, 0x100)) if c.isalpha()}
+        self.marks: dict[str, list[int]] = {"": []}
         # A text with one of these is encoded as a whole, since their case matters.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.pieces = _Numbers(), {}
+        self.numbers = _Numbers()
         self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _word(self, word: str) -> list[int]:
-        """The ids of a new word. One that is in lower case and normal form already is only split, and
-        pieces met before are looked up."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            pieces = plain.groups()
-        elif word != word.lower() or not is_normalized("NFC", word):
+        """The ids of a new word. A plain one needs neither the tokenizer's normal form nor its splitting."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        else:
-            pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-        ids = []
-        for piece in pieces:
-            if piece not in self.pieces:
-                self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            ids += self.pieces[piece]
-        return ids
+        letters, marks = plain.groups()
+        if marks not in self.marks:
+            if len(self.marks) > self.known_words:
+                self.marks = {"": []}
+            self.marks[marks] = [t.id for t in self.model.tokenize(marks)]
+        if not letters.isascii():
+            letters = letters.translate(self.written)
+        return [t.id for t in self.model.tokenize(letters)] + self.marks[marks]
 
     def _encode_new(self) -> None:
         words, self.numbers.new = self.numbers.new, []
@@ -82,27 +86,30 @@ class WordEncoder:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4")])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in found], dtype=np.int64)])
 
-    def _numbers(self, text: str | None) -> np.ndarray | None:
-        if text and any(s in text for s in self.special):
-            return None
-        words = (text or "").encode().lower().replace(b"\n", b" ").split(b" ")
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         if len(self.numbers) > self.known_words:
             self._forget()
-        numbered = [self._numbers(text) for text in texts]
+        whole = {i for i, text in enumerate(texts) if text and any(s in text for s in self.special)}
+        plain = pa.array(["" if i in whole else text or "" for i, text in enumerate(texts)], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(plain))
+        # Every distinct word of these texts is looked up once.
+        listed = words.flatten().dictionary_encode()
+        distinct = listed.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
         self._encode_new()
-        return [self._whole(t) if n is None else self._look_up(n) for t, n in zip(texts, numbered, strict=True)]
+        ids, after = self._look_up(numbers[listed.indices.to_numpy()])
+        ends = after[words.offsets.to_numpy()]
+        return [self._whole(text) if i in whole else ids[ends[i] : ends[i + 1]] for i, text in enumerate(texts)]
 
-    def _look_up(self, numbers: np.ndarray) -> np.ndarray:
+    def _look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and how many come before each word and after the last."""
         first = self.ends[numbers]
         n = self.ends[numbers + 1] - first
-        after = np.cumsum(n)
-        return self.ids[np.repeat(first - after + n, n) + np.arange(after[-1])]
+        after = np.concatenate([[0], np.cumsum(n)])
+        return self.ids[np.repeat(first - after[:-1], n) + np.arange(after[-1])], after
 
 
 @lru_cache(maxsize=1)

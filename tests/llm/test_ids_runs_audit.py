@@ -56,6 +56,14 @@ def test_word_by_word_ids_are_those_of_whole_texts():
         assert [i.tolist() for i in encoder.encode(TEXTS)] == [plain.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_plain_words_are_encoded_by_the_model_alone():
+    plain = Tokenizer.from_file(word_file())
+    encoder = tokenids.WordEncoder(plain.to_str())
+    encoder.tokenizer = None  # what normalises and splits any text, several times slower
+    words = "Élan, CAFÉ. übergroß!! straße*** naïve)"
+    assert [i.tolist() for i in encoder.encode([words] * 2)] == [plain.encode(words, add_special_tokens=False).ids] * 2
+
+
 def test_id_files_keep_order_and_odd_rows(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(2)
     rows = [(int(i), rng.integers(0, 900, rng.integers(0, 60)).astype("<u4").tobytes(), "x") for i in rng.permutation(300)]
