@@ -216,6 +216,15 @@ def test_search_stores_documents_and_queries_once(spark, monkeypatch):
     assert sum(len(r.query_ids) // 8 for r in stored["queries"].collect()) == 20
 
 
+def test_each_shard_is_handed_to_a_task_once(spark):
+    shards = spark.createDataFrame([(b"s%d" % i,) for i in range(6)], "words binary").coalesce(2)
+    blocks = spark.createDataFrame([(i, b"q") for i in range(5)], "block long, weights binary").coalesce(1)
+    pairs = search.pair_up(shards, blocks).collect()
+    assert [r.block for r in pairs] == list(range(5)) * 6
+    assert [r.words is not None for r in pairs] == [r.opens for r in pairs] == [True, False, False, False, False] * 6
+    assert {bytes(r.words) for r in pairs if r.opens} == {b"s%d" % i for i in range(6)}
+
+
 def test_digest_columns_of_the_round_trip(spark, data_root):
     row = jobs.bpe_round_trip(spark, f"{data_root}/sf0.001").where("doc_id = 1").first()
     text = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("doc_id = 1").first().text
